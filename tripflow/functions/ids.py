@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 _HEX_HYPHENATED = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
 _HEX_PLAIN = "[0-9a-fA-F]{32}"
 
+# Matches only at the very end of the text (Java's ``$`` also matches before a final newline).
+END = r"(?![\s\S])"
+
 # A UUID spelling: 32 hex digits, plain or hyphenated 8-4-4-4-12, optionally in braces.
-UUID_SPELLING = rf"^(\{{({_HEX_HYPHENATED}|{_HEX_PLAIN})\}}|{_HEX_HYPHENATED}|{_HEX_PLAIN})$"
+UUID_SPELLING = rf"^(\{{({_HEX_HYPHENATED}|{_HEX_PLAIN})\}}|{_HEX_HYPHENATED}|{_HEX_PLAIN}){END}"
 
 
 def is_uuid_spelling(raw: Column | str) -> Column:

@@ -69,7 +69,7 @@ def semi_unflushed_events(cache: DataFrame, tracker: DataFrame) -> DataFrame:
     """Cached events whose trip has a tracker row without a flush time, complete or not."""
     unflushed = tracker.filter(F.col("flushed_at").isNull()).select("trip_id")
     canon = cache.select("event_id", canonical_trip_id("trip_id").alias("trip_id"))
-    return canon.join(unflushed, "trip_id", "left_semi")
+    return canon.join(unflushed, "trip_id", "left_semi").select("event_id", "trip_id")
 
 
 def assign_archive_ids(events: DataFrame, first_id: int) -> DataFrame:
