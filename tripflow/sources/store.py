@@ -117,17 +117,35 @@ class TableStore:
         steps = [p.step for t in self.schemas for p in self.parts(t)]
         return max(steps, default=0)
 
-    def _read_paths(self, table: str, paths: list[str]) -> DataFrame:
+    def _leaf_dirs(self, table: str, paths: list[str], days: tuple | None = None) -> list[str]:
+        """Partition folders of the parts, optionally only those whose date lies in ``days`` (inclusive)."""
+        col, _ = self.partitioning[table]
+        leaves = []
+        for path in paths:
+            for name in list_dirs(self.spark, path):
+                if not name.startswith(f"{col}="):
+                    continue
+                value = name.split("=", 1)[1]
+                if days is not None and ((days[0] and value < str(days[0])) or (days[1] and value > str(days[1]))):
+                    continue
+                leaves.append(f"{path}/{name}")
+        return leaves
+
+    def _read_paths(self, table: str, paths: list[str], days: tuple | None = None) -> DataFrame:
         schema = schemas.as_nullable(self.schemas[table])
         if table in self.partitioning:
-            col, _ = self.partitioning[table]
-            schema = T.StructType(schema.fields + [T.StructField(col, T.DateType())])
-            df = self.spark.read.schema(schema).parquet(*paths)
-            return df.drop(col)
+            # Each partition folder is read as its own root; the date is derivable from start_time.
+            paths = self._leaf_dirs(table, paths, days)
+            if not paths:
+                return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read(self, table: str, before: int | None = None) -> DataFrame:
-        """The table as of just before ``before`` (or now), as one union of scans."""
+    def read(self, table: str, before: int | None = None, days: tuple | None = None) -> DataFrame:
+        """The table as of just before ``before`` (or now), as one union of scans.
+
+        For a date-partitioned table, ``days`` = (first, last) skips partition
+        folders outside that range before any file is opened.
+        """
         schema = schemas.as_nullable(self.schemas[table])
         parts = self.parts(table, before)
         replaces = [i for i, p in enumerate(parts) if p.kind == REPLACE]
@@ -139,7 +157,7 @@ class TableStore:
             if self.has_seed(table):
                 base = self.spark.read.schema(schema).parquet(seed_path(self.seed_dir, table))
         if live:
-            written = self._read_paths(table, [p.path for p in live])
+            written = self._read_paths(table, [p.path for p in live], days)
             base = written if base is None else base.unionByName(written)
         if base is None:
             base = self.spark.createDataFrame([], schema)
