@@ -22,19 +22,42 @@ EVENT_KEYS = ("trip_id", "rider_id", "driver_id", "timestamp", "location", "stat
 
 _NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
-
-def with_parsed_payload(feed: DataFrame) -> DataFrame:
-    """Adds the parsed payload; unparsable text gives SQL null."""
-    return feed.withColumn(PAYLOAD, F.try_parse_json("payload"))
+ALL_FIELDS = ("trip_id", "rider_id", "driver_id", "timestamp", "location", "status", "checkpoint", "lat", "lon", "address")
 
 
 def _path(field: str) -> str:
     return f"$.location.{field}" if field in LOCATION_FIELDS else f"$.{field}"
 
 
-def value(field: str) -> Column:
-    """The field as a variant; SQL null when absent, variant null when JSON null."""
-    return F.variant_get(F.col(PAYLOAD), _path(field), "variant")
+def _kind_col(field: str) -> str:
+    return f"_k_{field}"
+
+
+def _text_col(field: str) -> str:
+    return f"_t_{field}"
+
+
+def with_parsed_payload(feed: DataFrame) -> DataFrame:
+    """Adds the parsed payload and, per field, its JSON kind and text, each extracted once.
+
+    Every check below reads these columns, so a line is parsed and each field
+    looked up a single time however many rules refer to it.
+    """
+    parsed = feed.withColumn(PAYLOAD, F.try_parse_json("payload"))
+    kinds = [F.schema_of_variant(F.variant_get(F.col(PAYLOAD), _path(f), "variant")).alias(_kind_col(f)) for f in ALL_FIELDS]
+    with_kinds = parsed.select("*", F.schema_of_variant(F.col(PAYLOAD)).alias("_k_payload"), *kinds)
+    texts = [
+        F.when(F.col(_kind_col(f)) == "STRING", F.try_variant_get(F.col(PAYLOAD), _path(f), "string"))
+        .when(F.col(_kind_col(f)) != "VOID", F.to_json(F.variant_get(F.col(PAYLOAD), _path(f), "variant")))
+        .alias(_text_col(f))
+        for f in (*TEXT_FIELDS, "address")
+    ]
+    numbers = [
+        F.when(F.coalesce(F.col(_kind_col(f)).rlike(_NUMBER_KIND), F.lit(False)), F.try_variant_get(F.col(PAYLOAD), _path(f), "double")).alias(f"_n_{f}")
+        for f in ("lat", "lon")
+    ]
+    with_values = with_kinds.select("*", *texts, *numbers)
+    return with_values.withColumn("_time", parse_iso_timestamp(F.col(_text_col("timestamp"))))
 
 
 def kind(field: str) -> Column:
@@ -42,15 +65,15 @@ def kind(field: str) -> Column:
 
     Null when the key is absent.
     """
-    return F.schema_of_variant(value(field))
+    return F.col(_kind_col(field))
 
 
 def is_object_payload() -> Column:
-    return F.coalesce(F.schema_of_variant(F.col(PAYLOAD)).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.col("_k_payload").startswith("OBJECT"), F.lit(False))
 
 
 def is_present(field: str) -> Column:
-    return value(field).isNotNull()
+    return kind(field).isNotNull()
 
 
 def is_null(field: str) -> Column:
@@ -76,15 +99,14 @@ def is_array(field: str) -> Column:
 
 def text(field: str) -> Column:
     """The field as text: a JSON string as sent, any other non-null value as its JSON text."""
-    return F.when(is_string(field), F.try_variant_get(F.col(PAYLOAD), _path(field), "string")).when(
-        ~is_null(field), F.to_json(value(field))
-    )
+    return F.col(_text_col(field))
 
 
 def number(field: str) -> Column:
     """The field as a double when it is a JSON number, else null."""
-    return F.when(is_number(field), F.try_variant_get(F.col(PAYLOAD), _path(field), "double"))
+    return F.col(f"_n_{field}")
 
 
-def event_time(field: str = "timestamp") -> Column:
-    return parse_iso_timestamp(text(field))
+def event_time() -> Column:
+    """The event time text read by the ISO rule (null when unreadable)."""
+    return F.col("_time")
