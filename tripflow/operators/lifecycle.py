@@ -105,9 +105,11 @@ def mark_flushed(tracker: DataFrame, now: dt.datetime) -> DataFrame:
 
 @dataclass
 class FlushResult:
-    archived: DataFrame
-    cache: DataFrame
-    tracker: DataFrame
+    archived: DataFrame  # new archive rows, with the cache id each came from
+    evicted: DataFrame  # cache ids removed (event_id)
+    stamped: DataFrame  # the pending tracker rows with their flush time
+    cache: DataFrame  # the whole cache afterwards
+    tracker: DataFrame  # the whole tracker afterwards
     trips_flushed: DataFrame
 
 
@@ -118,8 +120,11 @@ def flush_cycle(cache: DataFrame, tracker: DataFrame, archive: DataFrame, now: d
     exactly the rows that were given archive ids.
     """
     archived = archive_rows(cache, tracker, archive).checkpoint(eager=True)
+    stamped = tracker.filter(is_pending()).select("trip_id", "is_complete", F.lit(now).cast("timestamp_ntz").alias("flushed_at"))
     return FlushResult(
         archived=archived,
+        evicted=archived.select(F.col("cache_event_id").alias("event_id")),
+        stamped=stamped,
         cache=evict_cache(cache, archived),
         tracker=mark_flushed(tracker, now),
         trips_flushed=pending_trips(tracker),

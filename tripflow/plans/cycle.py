@@ -67,13 +67,16 @@ def track(store: TableStore, step: int) -> DataFrame:
 
 
 def flush(store: TableStore, step: int, now: dt.datetime) -> lc.FlushResult:
-    """Archives, evicts and stamps from the snapshot before ``step``; returns the archived rows with cache ids."""
+    """Archives, evicts and stamps from the snapshot before ``step``; returns the archived rows with cache ids.
+
+    Only changes are written: archive rows, the evicted cache ids, and the stamped tracker rows.
+    """
     result = lc.flush_cycle(
         store.read(CACHE, before=step), store.read(TRACKER, before=step), store.read(ARCHIVE, before=step), now
     )
     store.append(ARCHIVE, result.archived, step)
-    store.replace(CACHE, result.cache, step)
-    store.replace(TRACKER, result.tracker, step)
+    store.delete(CACHE, result.evicted, step)
+    store.update(TRACKER, result.stamped, step)
     return result
 
 
@@ -94,9 +97,7 @@ def cycle_counts(store: TableStore, stage_step: int, track_step: int, flush_step
     def n(df: DataFrame, name: str) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("n")).select(F.lit(name).alias("stage"), "n")
 
-    stamped = store.read_parts(TRACKER, flush_step, "replace").join(
-        store.read(TRACKER, before=flush_step).filter(lc.is_pending()).select("trip_id"), "trip_id", "left_semi"
-    )
+    stamped = store.read_parts(TRACKER, flush_step)
     return (
         n(store.read_parts(CACHE, stage_step), "events_inserted")
         .unionByName(n(store.read_parts(TRACKER, track_step), "trips_tracked"))

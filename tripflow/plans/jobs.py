@@ -264,13 +264,17 @@ def archive_events(spark, root):
 def evict_cache(spark, root):
     """Writes the cache without the events of pending trips as the cache's next version."""
     store = _store(spark, root, "evict_cache")
-    store.replace(CACHE, lifecycle.evict_pending(store.read(CACHE), store.read(TRACKER)), 1)
+    cache = store.read(CACHE)
+    kept = lifecycle.evict_pending(cache, store.read(TRACKER))
+    store.delete(CACHE, cache.select("event_id").join(kept.select("event_id"), "event_id", "left_anti"), 1)
     return store.read(CACHE)
 
 
 def mark_flushed(spark, root):
     store = _store(spark, root, "mark_flushed")
-    store.replace(TRACKER, lifecycle.mark_flushed(store.read(TRACKER), FLUSH_TIME), 1)
+    tracker = store.read(TRACKER)
+    stamped = lifecycle.mark_flushed(tracker.filter(lifecycle.is_pending()), FLUSH_TIME)
+    store.update(TRACKER, stamped, 1)
     return store.read(TRACKER)
 
 

@@ -5,11 +5,17 @@ from the cache to the archive and stamp the tracker as one step. Each table is
 therefore a folder of numbered parts:
 
 * an ``append`` part holds rows added at that step;
+* a ``delete`` part holds the keys of rows removed at that step (from earlier
+  parts only, so a step can replace a row by deleting its key and appending
+  the new row);
 * a ``replace`` part holds the whole table as of that step.
 
 A part counts once Spark's ``_SUCCESS`` marker is in it. Reading takes the last
 replace part (or the seed table when there is none) plus every later append,
-in one scan. Writers name parts by step number and never delete: a step whose
+in one scan, less the rows later delete parts name (one anti join). A flush
+thus writes only what it changes: the archived rows, the evicted cache ids and
+the stamped tracker rows, however large the tables are. ``compact`` folds the
+deletes into a new replace part when they have piled up. Writers name parts by step number and never delete: a step whose
 part is already committed is skipped, and a half-written attempt is ignored by
 readers and superseded by a fresh attempt. A replayed step therefore changes
 nothing, and a step that failed between writes can simply be run again.
@@ -30,7 +36,20 @@ from pyspark.sql import types as T
 from .. import schemas
 
 APPEND = "append"
+DELETE = "delete"
 REPLACE = "replace"
+KIND_ORDER = {REPLACE: 0, DELETE: 1, APPEND: 2}
+
+# Row key of each pipeline table, named by delete parts.
+TABLE_KEYS = {
+    "trip_events_cache": "event_id",
+    "trip_events": "event_id",
+    "trip_tracker": "trip_id",
+    "trips": "trip_id",
+}
+
+_STEP = "_part_step"
+_PART_NAME = r"/([0-9]{12})-(?:append|delete|replace)-[0-9a-f]+/"
 
 
 @dataclass(frozen=True)
@@ -58,8 +77,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+def commit_time(spark: SparkSession, path: str) -> int | None:
+    """Modification time of the part's commit marker, or None when the part is not committed."""
+    fs, jpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    if not fs.exists(jpath):
+        return None
+    return int(fs.getFileStatus(jpath).getModificationTime())
 
 
 def seed_path(seed_dir: str, table: str) -> str:
@@ -93,19 +116,22 @@ class TableStore:
         return f"{self.root}/{table}"
 
     def parts(self, table: str, before: int | None = None) -> list[Part]:
-        """Committed parts in step order; the first committed attempt of a (step, kind) wins."""
+        """Committed parts in step order; of several committed attempts of a (step, kind), the first committed wins."""
         seen: dict[tuple[int, str], Part] = {}
+        committed_at: dict[tuple[int, str], int] = {}
         for name in list_dirs(self.spark, self.table_dir(table)):
             pieces = name.split("-")
-            if len(pieces) != 3 or not pieces[0].isdigit() or pieces[1] not in (APPEND, REPLACE):
+            if len(pieces) != 3 or not pieces[0].isdigit() or pieces[1] not in KIND_ORDER:
                 continue
             step, kind = int(pieces[0]), pieces[1]
             if before is not None and step >= before:
                 continue
             path = f"{self.table_dir(table)}/{name}"
-            if (step, kind) not in seen and is_committed(self.spark, path):
+            when = commit_time(self.spark, path)
+            if when is not None and ((step, kind) not in seen or when < committed_at[(step, kind)]):
                 seen[(step, kind)] = Part(step, kind, path)
-        return [seen[k] for k in sorted(seen, key=lambda k: (k[0], k[1] == APPEND))]
+                committed_at[(step, kind)] = when
+        return [seen[k] for k in sorted(seen, key=lambda k: (k[0], KIND_ORDER[k[1]]))]
 
     def has_seed(self, table: str) -> bool:
         return self.seed_dir is not None and path_exists(self.spark, seed_path(self.seed_dir, table))
@@ -131,17 +157,31 @@ class TableStore:
                 leaves.append(f"{path}/{name}")
         return leaves
 
-    def _read_paths(self, table: str, paths: list[str], days: tuple | None = None) -> DataFrame:
+    def _read_paths(self, table: str, paths: list[str], days: tuple | None = None, with_step: bool = False) -> DataFrame:
         schema = schemas.as_nullable(self.schemas[table])
         if table in self.partitioning:
             # Each partition folder is read as its own root; the date is derivable from start_time.
             paths = self._leaf_dirs(table, paths, days)
-            if not paths:
-                return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not paths:
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn(_STEP, F.lit(None).cast("long")) if with_step else empty
+        df = self.spark.read.schema(schema).parquet(*paths)
+        if with_step:
+            df = df.withColumn(_STEP, F.regexp_extract(F.col("_metadata.file_path"), _PART_NAME, 1).cast("long"))
+        return df
+
+    def _deleted_keys(self, table: str, parts: list[Part]) -> DataFrame | None:
+        paths = [p.path for p in parts if p.kind == DELETE]
+        if not paths:
+            return None
+        key = TABLE_KEYS[table]
+        field = next(f for f in self.schemas[table].fields if f.name == key)
+        keys = self.spark.read.schema(T.StructType([T.StructField(key, field.dataType)])).parquet(*paths)
+        step = F.regexp_extract(F.col("_metadata.file_path"), _PART_NAME, 1).cast("long")
+        return keys.select(F.col(key).alias("_deleted_key"), step.alias("_deleted_at"))
 
     def read(self, table: str, before: int | None = None, days: tuple | None = None) -> DataFrame:
-        """The table as of just before ``before`` (or now), as one union of scans.
+        """The table as of just before ``before`` (or now): one union of scans less deleted keys.
 
         For a date-partitioned table, ``days`` = (first, last) skips partition
         folders outside that range before any file is opened.
@@ -149,19 +189,27 @@ class TableStore:
         schema = schemas.as_nullable(self.schemas[table])
         parts = self.parts(table, before)
         replaces = [i for i, p in enumerate(parts) if p.kind == REPLACE]
+        live = parts[replaces[-1]:] if replaces else parts
+        deleted = self._deleted_keys(table, live)
+        with_step = deleted is not None
         base: DataFrame | None = None
-        if replaces:
-            live = parts[replaces[-1]:]
-        else:
-            live = parts
-            if self.has_seed(table):
-                base = self.spark.read.schema(schema).parquet(seed_path(self.seed_dir, table))
-        if live:
-            written = self._read_paths(table, [p.path for p in live], days)
+        if not replaces and self.has_seed(table):
+            base = self.spark.read.schema(schema).parquet(seed_path(self.seed_dir, table))
+            if with_step:
+                base = base.withColumn(_STEP, F.lit(-1).cast("long"))
+        data = [p.path for p in live if p.kind != DELETE]
+        if data:
+            written = self._read_paths(table, data, days, with_step)
             base = written if base is None else base.unionByName(written)
         if base is None:
             base = self.spark.createDataFrame([], schema)
-        return base
+            if with_step:
+                base = base.withColumn(_STEP, F.lit(None).cast("long"))
+        if deleted is None:
+            return base
+        key = TABLE_KEYS[table]
+        gone = (base[key] == deleted["_deleted_key"]) & (deleted["_deleted_at"] > base[_STEP])
+        return base.join(deleted, gone, "left_anti").drop(_STEP)
 
     def read_parts(self, table: str, step: int, kind: str = APPEND) -> DataFrame:
         """Only the rows written at one step."""
@@ -192,6 +240,24 @@ class TableStore:
         """Writes the whole table as of ``step``; returns False when already committed."""
         return self._write(table, df, step, REPLACE)
 
+    def delete(self, table: str, keys: DataFrame, step: int) -> bool:
+        """Removes, as of ``step``, the rows of earlier parts whose key is in ``keys``."""
+        key = TABLE_KEYS[table]
+        if any(p.step == step and p.kind == DELETE for p in self.parts(table)):
+            return False
+        path = f"{self.table_dir(table)}/{step:012d}-{DELETE}-{uuid.uuid4().hex[:12]}"
+        keys.select(key).write.mode("errorifexists").parquet(path)
+        return True
+
+    def update(self, table: str, rows: DataFrame, step: int) -> None:
+        """Replaces the rows whose keys ``rows`` carries by ``rows`` (a delete and an append at one step)."""
+        self.delete(table, rows, step)
+        self.append(table, rows, step)
+
+    def compact(self, table: str, step: int) -> bool:
+        """Writes the current table as one replace part, folding in all deletes."""
+        return self.replace(table, self.read(table, before=step), step)
+
     def create_if_absent(self, table: str) -> bool:
         """Creates an empty table when neither a seed nor any part exists."""
         if self.exists(table):
