@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import canonical_trip_id
 from ..schemas import EVENT_COLUMNS, PAYLOAD_COLUMNS
 from .sequence import next_id, with_consecutive_ids
-from .validation import stageable_lines
+from .validation import judge_feed, staged_from_judged
 
 COMPLETE_EVENTS = 2
 
@@ -116,10 +116,10 @@ class FlushResult:
 def flush_cycle(cache: DataFrame, tracker: DataFrame, archive: DataFrame, now: dt.datetime) -> FlushResult:
     """The three outputs of one flush, all from the given snapshot.
 
-    The archived rows are checkpointed once, so the cache eviction removes
-    exactly the rows that were given archive ids.
+    The archived rows are numbered from one written copy, so the cache
+    eviction removes exactly the rows that were given archive ids.
     """
-    archived = archive_rows(cache, tracker, archive).checkpoint(eager=True)
+    archived = archive_rows(cache, tracker, archive)
     stamped = tracker.filter(is_pending()).select("trip_id", "is_complete", F.lit(now).cast("timestamp_ntz").alias("flushed_at"))
     return FlushResult(
         archived=archived,
@@ -136,6 +136,11 @@ def stage_feed(feed: DataFrame, first_id: int, whole_batches: bool = True) -> Da
 
     Copies of a line share its key; their relative order does not matter as they are equal.
     """
-    lines = stageable_lines(feed, whole_batches)
+    return stage_judged(judge_feed(feed), first_id, whole_batches)
+
+
+def stage_judged(judged: DataFrame, first_id: int, whole_batches: bool = True) -> DataFrame:
+    """``stage_feed`` over lines already judged by ``validation.judge_feed``."""
+    lines = staged_from_judged(judged, whole_batches)
     numbered = with_consecutive_ids(lines, ["batch_id", "line_no", "received_at", "trip_id", "timestamp"], first_id, "event_id")
     return numbered.select(*EVENT_COLUMNS)

@@ -3,9 +3,9 @@
 ``row_number()`` over an unpartitioned window pulls every row into one task.
 Instead the rows are range-partitioned and sorted, each row gets its position
 within its partition, the per-partition row counts (one number per partition)
-give each partition's offset, and the id is offset plus position. The sorted
-rows are checkpointed to the shared checkpoint folder first, so the count pass
-and the numbering pass see the same partitions even if an executor is lost.
+give each partition's offset, and the id is offset plus position. The
+positioned rows are written once to the shared checkpoint folder, so the count
+pass and the numbering pass see the same rows even if an executor is lost.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 _POS = "_seq_pos"
 _PART = "_seq_part"
 
@@ -20,12 +22,9 @@ _PART = "_seq_part"
 def with_consecutive_ids(df: DataFrame, order: list[Column | str], start: int | Column, id_col: str) -> DataFrame:
     """Adds ``id_col`` = start, start + 1, ... in ``order``; ``order`` must be a total order."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranked = (
-        df.orderBy(*order_cols)
-        .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-        .withColumn(_PART, F.shiftright(F.col(_POS), 33).cast("int"))
-    )
+    # The partition index sits in the upper bits of each position, so the written files may be split any way.
+    positioned = df.orderBy(*order_cols).withColumn(_POS, F.monotonically_increasing_id())
+    ranked = materialize(positioned, "numbered").withColumn(_PART, F.shiftright(F.col(_POS), 33).cast("int"))
     counts = ranked.groupBy(_PART).count().collect()
     offsets: dict[int, int] = {}
     running = 0

@@ -178,6 +178,9 @@ def reject_reason_counts(feed: DataFrame) -> DataFrame:
     return tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
+FLAT_COLUMNS = ("trip_id", "rider_id", "driver_id", "timestamp", "location_lat", "location_lon", "address", "status", "checkpoint")
+
+
 def flat_event(prefix_cols: tuple[str, ...] = ("batch_id", "line_no")) -> list[Column]:
     """Columns of a valid line as a staged event: canonical trip id, offset-free time, values as sent."""
     return [
@@ -194,24 +197,40 @@ def flat_event(prefix_cols: tuple[str, ...] = ("batch_id", "line_no")) -> list[C
     ]
 
 
-def stageable_lines(feed: DataFrame, whole_batches: bool = True) -> DataFrame:
-    """Valid lines as flat events, still keyed by (batch_id, line_no), with ``received_at``.
+def judge_feed(feed: DataFrame) -> DataFrame:
+    """Each feed line with its verdict and its flat event values, without the parsed payload.
 
-    With ``whole_batches`` a batch holding any invalid line contributes nothing.
+    Jobs that need both the staged and the rejected lines checkpoint this once,
+    so the JSON is parsed and the batch window computed a single time.
     """
     judged = judge_lines(feed)
+    return judged.select("payload", "valid", "batch_ok", "reasons", *flat_event(("batch_id", "line_no", "received_at")))
+
+
+def staged_from_judged(judged: DataFrame, whole_batches: bool = True) -> DataFrame:
     keep = F.col("batch_ok") if whole_batches else F.col("valid")
-    return judged.filter(keep).select(*flat_event(("batch_id", "line_no", "received_at")))
+    return judged.filter(keep).select("batch_id", "line_no", "received_at", *FLAT_COLUMNS)
 
 
-def rejected_lines(feed: DataFrame, whole_batches: bool = True) -> DataFrame:
-    """Lines that are not staged, with their reasons (``lost_with_batch`` for valid lines of a rejected batch)."""
-    judged = judge_lines(feed)
+def rejected_from_judged(judged: DataFrame, whole_batches: bool = True) -> DataFrame:
     drop = ~F.col("batch_ok") if whole_batches else ~F.col("valid")
     reasons = F.when(F.col("valid"), F.array(F.lit(LOST_WITH_BATCH))).otherwise(F.col("reasons"))
     return judged.filter(drop).select("batch_id", "line_no", "received_at", "payload", reasons.alias("reasons"))
 
 
+def stageable_lines(feed: DataFrame, whole_batches: bool = True) -> DataFrame:
+    """Valid lines as flat events, still keyed by (batch_id, line_no), with ``received_at``.
+
+    With ``whole_batches`` a batch holding any invalid line contributes nothing.
+    """
+    return staged_from_judged(judge_feed(feed), whole_batches)
+
+
+def rejected_lines(feed: DataFrame, whole_batches: bool = True) -> DataFrame:
+    """Lines that are not staged, with their reasons (``lost_with_batch`` for valid lines of a rejected batch)."""
+    return rejected_from_judged(judge_feed(feed), whole_batches)
+
+
 def batch_stage_counts(feed: DataFrame) -> DataFrame:
     """Per batch: lines, valid lines, whether accepted, and lines staged."""
     judged = fd.with_parsed_payload(feed).withColumn("valid", F.size(line_reasons()) == 0)

@@ -20,7 +20,7 @@ from ..operators import validation as va
 from ..operators.assembly import new_trip_rows
 from ..operators.events import trip_events
 from ..operators.sequence import next_id
-from ..sources.store import TableStore
+from ..sources.store import TableStore, materialize
 from ..sources.tables import ARCHIVE, CACHE, TRACKER, TRIPS
 
 log = logging.getLogger(__name__)
@@ -51,9 +51,10 @@ class StageOutcome:
 def stage(store: TableStore, feed: DataFrame, step: int, whole_batches: bool = True) -> StageOutcome:
     """Appends the feed's stageable lines to the cache and its rejected lines to the quarantine table."""
     cache = store.read(CACHE, before=step)
-    staged = lc.stage_feed(feed, next_id(cache), whole_batches)
+    judged = materialize(va.judge_feed(feed), "judged_feed")
+    staged = lc.stage_judged(judged, next_id(cache), whole_batches)
     store.append(CACHE, staged, step)
-    store.append(REJECTS, va.rejected_lines(feed, whole_batches), step)
+    store.append(REJECTS, va.rejected_from_judged(judged, whole_batches), step)
     out = StageOutcome(store.read_parts(CACHE, step), store.read_parts(REJECTS, step))
     log.info("step %d staged into %s", step, CACHE)
     return out

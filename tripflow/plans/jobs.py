@@ -256,7 +256,7 @@ def assign_event_ids(spark, root):
 def archive_events(spark, root):
     """Appends the cached events of pending trips to the archive; returns them with their cache ids."""
     store = _store(spark, root, "archive_events")
-    archived = lifecycle.archive_rows(store.read(CACHE), store.read(TRACKER), store.read(ARCHIVE)).checkpoint(eager=True)
+    archived = lifecycle.archive_rows(store.read(CACHE), store.read(TRACKER), store.read(ARCHIVE))
     store.append(ARCHIVE, archived, 1)
     return archived
 

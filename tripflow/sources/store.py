@@ -272,3 +272,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; the pipeline writes its tables under it")
     return f"{base.rstrip('/')}/tripflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared checkpoint folder and reads it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of recomputing
+    the plan) and, unlike a reliable RDD checkpoint, computes the plan only once.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, f"materialized/{label}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
