@@ -204,3 +204,32 @@ def test_large_caps_rank_without_a_single_partition_window(spark):
     ranked = search.rank_first(t, 0, ["start_time", "trip_id"]).orderBy("rank").collect()
     assert [r["rank"] for r in ranked] == list(range(1, 51))
     assert [r["trip_id"] for r in ranked] == [f"t{i:04d}" for i in range(50)]
+
+
+def test_table_checks_split_rows_with_reasons(spark):
+    from tripflow.operators import checks
+
+    rows = [
+        (1, uid(1), "r", "d", T0, 1.0, 2.0, "a", "completed", "pickup"),
+        (2, uid(2), "r", "d", T0, None, 2.0, "a", "started", "PICKUP"),
+        (2, uid(3), "r", "d", T0, 1.0, 2.0, "a", None, None),
+    ]
+    cache = spark.createDataFrame(rows, schemas.as_nullable(schemas.EVENT))
+    ok, bad = checks.check_not_null(cache)
+    assert [r["event_id"] for r in ok.collect()] == [1, 2] and bad.first()["reasons"] == ["null:location_lat"]
+    ok, bad = checks.check_domains(cache)
+    assert sorted(r["event_id"] for r in ok.collect()) == [1, 2]
+    assert bad.first()["reasons"] == ["domain:status", "domain:checkpoint"]
+    kept, dupes = checks.check_unique_key(cache, ["event_id"], ["trip_id"])
+    assert sorted(r["trip_id"] for r in kept.collect()) == [uid(1), uid(2)] and [r["trip_id"] for r in dupes.collect()] == [uid(3)]
+    defaults = checks.with_tracker_defaults(spark.createDataFrame([(uid(1),)], "trip_id string")).first()
+    assert defaults["is_complete"] is False and defaults["flushed_at"] is None
+
+
+def test_stamp_on_insert_reproduces_the_original_tracker(spark):
+    cache = events_df(spark, {1: [("pickup", "completed"), ("dropoff", "completed")]})
+    tracker = spark.createDataFrame([], schemas.TRACKER)
+    row = lifecycle.track_completed(cache, tracker, stamp_on_insert=T0).first()
+    assert row["flushed_at"] == T0
+    pending = lifecycle.pending_trips(tracker.unionByName(lifecycle.track_completed(cache, tracker, stamp_on_insert=T0)))
+    assert pending.count() == 0

@@ -38,17 +38,22 @@ def complete_trips(cache: DataFrame, expected: int = COMPLETE_EVENTS) -> DataFra
     )
 
 
-def new_tracker_rows(complete: DataFrame, tracker: DataFrame) -> DataFrame:
-    """Pending tracker rows for complete trips the tracker lacks; existing rows are never touched."""
+def new_tracker_rows(complete: DataFrame, tracker: DataFrame, stamp_on_insert: dt.datetime | None = None) -> DataFrame:
+    """Pending tracker rows for complete trips the tracker lacks; existing rows are never touched.
+
+    ``stamp_on_insert`` sets the flush time at insert instead of leaving it null,
+    as the original service did; such rows are never flushed.
+    """
+    stamp = F.lit(stamp_on_insert).cast("timestamp_ntz") if stamp_on_insert else F.lit(None).cast("timestamp_ntz")
     return complete.join(tracker.select("trip_id"), "trip_id", "left_anti").select(
         "trip_id",
         F.lit(True).alias("is_complete"),
-        F.lit(None).cast("timestamp_ntz").alias("flushed_at"),
+        stamp.alias("flushed_at"),
     )
 
 
-def track_completed(cache: DataFrame, tracker: DataFrame) -> DataFrame:
-    return new_tracker_rows(complete_trips(cache), tracker)
+def track_completed(cache: DataFrame, tracker: DataFrame, stamp_on_insert: dt.datetime | None = None) -> DataFrame:
+    return new_tracker_rows(complete_trips(cache), tracker, stamp_on_insert)
 
 
 def is_pending() -> F.Column:
