@@ -84,3 +84,17 @@ def test_raw_event_json_round_trip(spark, scratch):
     raw = json_io.as_raw_events(cache)
     json_io.write_raw_events(raw, f"{scratch}/raw")
     assert norm_rows(json_io.read_raw_events(spark, f"{scratch}/raw")) == norm_rows(raw)
+
+
+def test_store_search_reads_only_matching_date_folders(spark, scratch):
+    from tripflow.operators.search import search_trips
+
+    root = data_dir("sf0.001")
+    store = cycle.open_store(spark, scratch)
+    store.create_if_absent(TRIPS)
+    store.append(TRIPS, read_table(spark, root, TRIPS), 1)
+    args = ("2025-03-05", "2025-03-20T00:00:00", 12, 0)
+    pruned = cycle.search_store(store, *args)
+    scanned = pruned._jdf.queryExecution().executedPlan().toString()
+    assert norm_rows(pruned) == norm_rows(search_trips(read_table(spark, root, TRIPS), *args))
+    assert "start_date=2025-03-04" not in scanned and "start_date=2025-03-21" not in scanned

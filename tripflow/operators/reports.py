@@ -225,3 +225,22 @@ def canonical_spellings(cache: DataFrame, archive: DataFrame) -> DataFrame:
     return raw.groupBy(F.col("trip_id").alias("raw_trip_id")).agg(_count().alias("events")).select(
         "raw_trip_id", canonical_trip_id("raw_trip_id").alias("trip_id"), "events"
     )
+
+
+def flush_latency(tracker: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per flushed trip with archived events: its last archived event time, its flush time and the wait in seconds.
+
+    Long waits show trips that sat complete in the cache; negative ones show
+    events stamped after the flush that archived them (clock skew on devices).
+    """
+    last = (
+        archive.select(canonical_trip_id("trip_id").alias("trip_id"), "timestamp")
+        .filter(F.col("trip_id").isNotNull())
+        .groupBy("trip_id")
+        .agg(F.max("timestamp").alias("last_event"), _count().alias("events"))
+    )
+    flushed = tracker.filter(F.col("flushed_at").isNotNull()).select("trip_id", "flushed_at")
+    micros = F.unix_micros(F.col("flushed_at").cast("timestamp")) - F.unix_micros(F.col("last_event").cast("timestamp"))
+    return flushed.join(last, "trip_id").select(
+        "trip_id", "events", "last_event", "flushed_at", (micros.cast("double") / 1e6).alias("wait_s")
+    )

@@ -104,3 +104,13 @@ def cycle_counts(store: TableStore, stage_step: int, track_step: int, flush_step
         .unionByName(n(store.read_parts(TRACKER, track_step), "trips_tracked"))
         .unionByName(n(stamped, "trips_flushed"))
     )
+
+
+def search_store(store: TableStore, start_time=None, end_time=None, distance_eq=None, number_of_trips=10) -> DataFrame:
+    """The trip search over the store's trips, reading only the start-date folders the bounds allow."""
+    from ..operators.search import search_params, search_trips
+
+    p = search_params(start_time, end_time, distance_eq, number_of_trips)
+    days = (p.start_time.date() if p.start_time else None, p.end_time.date() if p.end_time else None)
+    trips = store.read(TRIPS, days=days if any(days) else None)
+    return search_trips(trips, p.start_time, p.end_time, p.distance_eq, p.number_of_trips)

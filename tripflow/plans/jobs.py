@@ -366,3 +366,7 @@ def approx_top_drivers(spark, root):
 
 def sample_trips_for_audit(spark, root):
     return approx.sample_rows(_t(spark, root, TRIPS).select(*TRIP_COLUMNS), "trip_id", SAMPLE_FRACTION, SAMPLE_SEED)
+
+
+def flush_latency(spark, root):
+    return reports.flush_latency(_t(spark, root, TRACKER), _t(spark, root, ARCHIVE))
