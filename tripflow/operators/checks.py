@@ -7,10 +7,11 @@ aside with a ``reasons`` list instead of failing the whole write.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import CHECKPOINTS, EVENT_STATUSES, TRIP_STATUSES
+from ..sources.store import materialize
 
 # Required columns of the event tables and of the trips table.
 EVENT_REQUIRED = ("event_id", "trip_id", "rider_id", "driver_id", "timestamp", "location_lat", "location_lon", "address")
@@ -48,14 +49,20 @@ def check_domains(df: DataFrame, domains=EVENT_DOMAINS) -> tuple[DataFrame, Data
 def check_unique_key(df: DataFrame, key: list[str], order: list[str]) -> tuple[DataFrame, DataFrame]:
     """(first row per key in ``order``, the other rows). Rows with a null key part are set aside too.
 
-    One window per key: groups are the rows sharing a primary key, normally one.
+    The row kept per key is chosen by a partial aggregate (``min_by``) over
+    tagged rows, so a key held by very many rows is pre-reduced per partition.
     """
     has_key = F.lit(True)
     for k in key:
         has_key = has_key & F.col(k).isNotNull()
-    numbered = df.withColumn("_copy", F.when(has_key, F.row_number().over(Window.partitionBy(*key).orderBy(*order))))
-    first = F.coalesce(F.col("_copy") == 1, F.lit(False))
-    return numbered.filter(first).drop("_copy"), numbered.filter(~first).drop("_copy")
+    tagged = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "keyed_rows")
+    keep = (
+        tagged.filter(has_key)
+        .groupBy(*key)
+        .agg(F.min_by("_row", F.struct(*[F.col(c) for c in order], F.col("_row"))).alias("_row"))
+        .select("_row")
+    )
+    return tagged.join(keep, "_row", "left_semi").drop("_row"), tagged.join(keep, "_row", "left_anti").drop("_row")
 
 
 def with_tracker_defaults(rows: DataFrame) -> DataFrame:

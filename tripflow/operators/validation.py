@@ -3,17 +3,18 @@
 Every check is a column expression over the parsed payload, so a whole feed is
 validated in one pass with no Python per row. A line's verdict is a sorted list
 of reasons; a batch is accepted only when all its lines are valid, which takes
-one window over ``batch_id`` (batches are small, so no group is hot).
+one aggregate over ``batch_id`` joined back to the lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import canonical_trip_id, is_uuid_spelling
 from ..schemas import CHECKPOINTS, EVENT_STATUSES
 from ..sources import feed as fd
+from ..sources.store import materialize
 
 # Rejection reasons, in the sorted order they are listed in.
 BAD_DOMAIN = "bad_domain"
@@ -117,12 +118,18 @@ def repeated_keys(feed: DataFrame) -> DataFrame:
 
 
 def dedupe_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(one row per line key, the extra rows set aside as duplicates)."""
-    w = Window.partitionBy(*KEY).orderBy("received_at", "payload")
-    numbered = feed.withColumn("_copy", F.row_number().over(w))
+    """(one row per line key, the extra rows set aside as duplicates).
+
+    Rows are tagged once, the row kept per key is chosen by a partial
+    aggregate (``min_by``), and a join on the tag splits the rows; a key
+    redelivered very many times is pre-reduced on every partition instead of
+    gathered into one task.
+    """
+    tagged = materialize(feed.withColumn("_row", F.monotonically_increasing_id()), "feed_rows")
+    keep = tagged.groupBy(*KEY).agg(F.min_by("_row", F.struct("received_at", "payload", "_row")).alias("_row"))
     return (
-        numbered.filter(F.col("_copy") == 1).drop("_copy"),
-        numbered.filter(F.col("_copy") > 1).drop("_copy"),
+        tagged.join(keep.select("_row"), "_row", "left_semi").drop("_row"),
+        tagged.join(keep.select("_row"), "_row", "left_anti").drop("_row"),
     )
 
 
@@ -157,10 +164,24 @@ def line_reasons() -> Column:
 
 
 def judge_lines(feed: DataFrame) -> DataFrame:
-    """The feed with ``reasons``, ``valid`` and ``batch_ok`` (every line of the batch valid)."""
-    judged = fd.with_parsed_payload(feed).withColumn("reasons", line_reasons())
-    judged = judged.withColumn("valid", F.size("reasons") == 0)
-    return judged.withColumn("batch_ok", F.min(F.col("valid").cast("int")).over(Window.partitionBy("batch_id")) == 1)
+    """Each feed line with its verdict and flat event values, parsed once and written once.
+
+    ``reasons`` and ``valid`` judge the line; ``batch_ok`` says every line of
+    its batch is valid. The batch verdict is a partial aggregate over the
+    written lines joined back on ``batch_id`` rather than a window, so an
+    oversized batch is split by adaptive skew handling instead of held by one
+    task, and the JSON is never parsed twice.
+    """
+    parsed = fd.with_parsed_payload(feed).withColumn("reasons", line_reasons())
+    lines = parsed.select(
+        "payload",
+        (F.size("reasons") == 0).alias("valid"),
+        "reasons",
+        *flat_event(("batch_id", "line_no", "received_at")),
+    )
+    written = materialize(lines, "judged_feed")
+    verdict = written.groupBy("batch_id").agg(F.bool_and("valid").alias("batch_ok"))
+    return written.join(verdict, "batch_id")
 
 
 def quarantine_reasons(feed: DataFrame) -> DataFrame:
@@ -198,13 +219,8 @@ def flat_event(prefix_cols: tuple[str, ...] = ("batch_id", "line_no")) -> list[C
 
 
 def judge_feed(feed: DataFrame) -> DataFrame:
-    """Each feed line with its verdict and its flat event values, without the parsed payload.
-
-    Jobs that need both the staged and the rejected lines checkpoint this once,
-    so the JSON is parsed and the batch window computed a single time.
-    """
-    judged = judge_lines(feed)
-    return judged.select("payload", "valid", "batch_ok", "reasons", *flat_event(("batch_id", "line_no", "received_at")))
+    """Each feed line with its verdict and its flat event values (see ``judge_lines``)."""
+    return judge_lines(feed)
 
 
 def staged_from_judged(judged: DataFrame, whole_batches: bool = True) -> DataFrame:
