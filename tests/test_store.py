@@ -42,3 +42,24 @@ def test_uncommitted_attempts_are_ignored(spark, scratch):
     half = part.rsplit("/", 1)[0] + "/000000000002-append-abcdef012345"
     spark.createDataFrame([("y", True, None)], schemas.TRACKER).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
     assert snapshot(store) == [("a", True, None)]
+
+
+def test_compaction_then_same_step_changes(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.append("trip_tracker", tracker_rows(spark, [("a", True, None), ("b", True, None)]), 1)
+    store.compact("trip_tracker", 2)
+    store.update("trip_tracker", tracker_rows(spark, [("a", True, T0)]), 2)
+    store.delete("trip_tracker", tracker_rows(spark, [("b", True, None)]), 3)
+    assert snapshot(store) == [("a", True, T0)]
+
+
+def test_nested_columns_travel_as_json_text(spark):
+    from oracle import data_dir
+    from tripflow.sources.jdbc import flatten_for_jdbc, restore_nested
+    from tripflow.sources.tables import read_table
+
+    trips = read_table(spark, data_dir("odd"), "trips")
+    flat = flatten_for_jdbc(trips)
+    assert dict(flat.dtypes)["pickup"] == "string" and dict(flat.dtypes)["route"] == "string"
+    back = restore_nested(flat, schemas.TRIPS)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, trips.collect()))

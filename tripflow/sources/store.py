@@ -49,7 +49,18 @@ TABLE_KEYS = {
 }
 
 _STEP = "_part_step"
-_PART_NAME = r"/([0-9]{12})-(?:append|delete|replace)-[0-9a-f]+/"
+_PART_NAME = r"/([0-9]{12})-(append|delete|replace)-[0-9a-f]+/"
+
+
+def _row_step():
+    """The step a row counts at for deletes: its part's step, or one less for a replace part.
+
+    A replace part at step n holds the table as of just before n (a compaction),
+    so deletes written at step n still apply to its rows.
+    """
+    path = F.col("_metadata.file_path")
+    step = F.regexp_extract(path, _PART_NAME, 1).cast("long")
+    return F.when(F.regexp_extract(path, _PART_NAME, 2) == REPLACE, step - 1).otherwise(step)
 
 
 @dataclass(frozen=True)
@@ -167,7 +178,7 @@ class TableStore:
             return empty.withColumn(_STEP, F.lit(None).cast("long")) if with_step else empty
         df = self.spark.read.schema(schema).parquet(*paths)
         if with_step:
-            df = df.withColumn(_STEP, F.regexp_extract(F.col("_metadata.file_path"), _PART_NAME, 1).cast("long"))
+            df = df.withColumn(_STEP, _row_step())
         return df
 
     def _deleted_keys(self, table: str, parts: list[Part]) -> DataFrame | None:
