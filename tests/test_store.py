@@ -63,3 +63,15 @@ def test_nested_columns_travel_as_json_text(spark):
     assert dict(flat.dtypes)["pickup"] == "string" and dict(flat.dtypes)["route"] == "string"
     back = restore_nested(flat, schemas.TRIPS)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, trips.collect()))
+
+
+def test_id_high_water_mark_survives_deletes(spark, scratch):
+    from tripflow.sources.tables import CACHE
+
+    store = TableStore(spark, scratch)
+    rows = [(i, "t", "r", "d", T0, 0.0, 0.0, "a", None, None) for i in (1, 2, 3)]
+    store.append(CACHE, spark.createDataFrame(rows, schemas.EVENT), 1)
+    store.delete(CACHE, spark.createDataFrame([(3,)], "event_id long"), 2)
+    assert store.read(CACHE).count() == 2
+    assert store.next_id(CACHE) == 4
+    assert TableStore(spark, scratch + "-empty").next_id(CACHE) == 1

@@ -19,7 +19,6 @@ from ..operators import lifecycle as lc
 from ..operators import validation as va
 from ..operators.assembly import new_trip_rows
 from ..operators.events import trip_events
-from ..operators.sequence import next_id
 from ..sources.store import TableStore
 from ..sources.tables import ARCHIVE, CACHE, TRACKER, TRIPS
 
@@ -50,9 +49,8 @@ class StageOutcome:
 
 def stage(store: TableStore, feed: DataFrame, step: int, whole_batches: bool = True) -> StageOutcome:
     """Appends the feed's stageable lines to the cache and its rejected lines to the quarantine table."""
-    cache = store.read(CACHE, before=step)
     judged = va.judge_feed(feed)
-    staged = lc.stage_judged(judged, next_id(cache), whole_batches)
+    staged = lc.stage_judged(judged, store.next_id(CACHE, before=step), whole_batches)
     store.append(CACHE, staged, step)
     store.append(REJECTS, va.rejected_from_judged(judged, whole_batches), step)
     out = StageOutcome(store.read_parts(CACHE, step), store.read_parts(REJECTS, step))

@@ -222,6 +222,27 @@ class TableStore:
         gone = (base[key] == deleted["_deleted_key"]) & (deleted["_deleted_at"] > base[_STEP])
         return base.join(deleted, gone, "left_anti").drop(_STEP)
 
+    def max_ever(self, table: str, column: str, before: int | None = None) -> int | None:
+        """The largest value ``column`` has held in any row written so far, deleted rows included.
+
+        Deletes only remove rows, so this is the high-water mark of an id
+        sequence; it is one aggregate over the files (answerable from Parquet
+        footers), with no merge of deletes.
+        """
+        schema = schemas.as_nullable(self.schemas[table])
+        parts = [p for p in self.parts(table, before) if p.kind != DELETE]
+        frames = [self._read_paths(table, [p.path for p in parts])] if parts else []
+        if self.has_seed(table):
+            frames.append(self.spark.read.schema(schema).parquet(seed_path(self.seed_dir, table)))
+        tops = [f.agg(F.max(column)).first()[0] for f in frames]
+        tops = [t for t in tops if t is not None]
+        return max(tops) if tops else None
+
+    def next_id(self, table: str, column: str = "event_id", before: int | None = None) -> int:
+        """One past the high-water mark of an id column (1 for an empty table)."""
+        top = self.max_ever(table, column, before)
+        return 1 if top is None else int(top) + 1
+
     def read_parts(self, table: str, step: int, kind: str = APPEND) -> DataFrame:
         """Only the rows written at one step."""
         part = [p for p in self.parts(table) if p.step == step and p.kind == kind]
