@@ -32,3 +32,11 @@ def test_no_python_udfs_in_batch_plans(spark):
 def test_counts_aggregate_partially_before_the_shuffle(spark):
     text = plan(jobs.driver_activity(spark, data_dir("sf0.001")))
     assert "partial_count" in text
+
+
+def test_reports_group_once_without_joins(spark):
+    root = data_dir("sf0.001")
+    for name in ("reconcile_lifecycle", "trip_id_spelling_conflicts"):
+        text = plan(getattr(jobs, name)(spark, root))
+        assert text.count("Exchange hashpartitioning") == 1, name
+        assert "Join" not in text, name

@@ -103,30 +103,43 @@ def duplicate_events(cache: DataFrame) -> DataFrame:
 
 
 def trip_id_spelling_conflicts(events: DataFrame) -> DataFrame:
-    """Canonical trips spelled more than one way. Spellings are de-duplicated per trip before collecting."""
-    spellings = events.groupBy("trip_id", "raw_trip_id").agg(_count().alias("n"))
+    """Canonical trips spelled more than one way: one shuffle on the trip, spellings de-duplicated per partition."""
     return (
-        spellings.groupBy("trip_id")
-        .agg(F.sort_array(F.collect_list("raw_trip_id")).alias("spellings"), F.sum("n").alias("events"))
+        events.groupBy("trip_id")
+        .agg(F.array_sort(F.collect_set("raw_trip_id")).alias("spellings"), _count().alias("events"))
         .filter(F.size("spellings") > 1)
     )
 
 
 def reconcile_lifecycle(cache: DataFrame, archive: DataFrame, tracker: DataFrame) -> DataFrame:
-    """Each trip's cache, archive and tracker state, with the first inconsistency found."""
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        return (
-            df.select(canonical_trip_id("trip_id").alias("trip_id"))
-            .filter(F.col("trip_id").isNotNull())
-            .groupBy("trip_id")
-            .agg(_count().alias(name))
-        )
+    """Each trip's cache, archive and tracker state, with the first inconsistency found.
 
-    t = tracker.select("trip_id", "is_complete", "flushed_at", F.lit(True).alias("_tracked"))
-    joined = counts(cache, "cache_events").join(counts(archive, "archive_events"), "trip_id", "full").join(t, "trip_id", "full")
-    cache_n = F.coalesce(F.col("cache_events"), F.lit(0)).cast("long")
-    archive_n = F.coalesce(F.col("archive_events"), F.lit(0)).cast("long")
-    tracked = F.coalesce(F.col("_tracked"), F.lit(False))
+    The three tables are tagged and unioned, then grouped once by trip: one
+    shuffle, where full outer joins would take three.
+    """
+    def tagged(df: DataFrame, in_cache: int, in_archive: int) -> DataFrame:
+        return df.select(
+            canonical_trip_id("trip_id").alias("trip_id"),
+            F.lit(in_cache).alias("c"),
+            F.lit(in_archive).alias("a"),
+            F.lit(None).cast("boolean").alias("is_complete"),
+            F.lit(None).cast("timestamp_ntz").alias("flushed_at"),
+            F.lit(0).alias("t"),
+        ).filter(F.col("trip_id").isNotNull())
+
+    rows = tagged(cache, 1, 0).unionByName(tagged(archive, 0, 1)).unionByName(
+        tracker.select(
+            "trip_id", F.lit(0).alias("c"), F.lit(0).alias("a"), "is_complete", "flushed_at", F.lit(1).alias("t")
+        )
+    )
+    per_trip = rows.groupBy("trip_id").agg(
+        F.sum("c").cast("long").alias("cache_events"),
+        F.sum("a").cast("long").alias("archive_events"),
+        (F.max("t") == 1).alias("_tracked"),
+        F.max("is_complete").alias("is_complete"),
+        F.max("flushed_at").alias("flushed_at"),
+    )
+    cache_n, archive_n, tracked = F.col("cache_events"), F.col("archive_events"), F.col("_tracked")
     state = (
         F.when(~tracked, F.lit("absent"))
         .when(F.col("flushed_at").isNotNull(), F.lit("flushed"))
@@ -138,13 +151,7 @@ def reconcile_lifecycle(cache: DataFrame, archive: DataFrame, tracker: DataFrame
         .when((state == "flushed") & (cache_n > 0), F.lit("flushed_still_cached"))
         .when(tracked & (cache_n + archive_n == 0), F.lit("tracked_without_events"))
     )
-    return joined.select(
-        "trip_id",
-        cache_n.alias("cache_events"),
-        archive_n.alias("archive_events"),
-        state.alias("state"),
-        issue.alias("issue"),
-    )
+    return per_trip.select("trip_id", "cache_events", "archive_events", state.alias("state"), issue.alias("issue"))
 
 
 def stale_trip_summaries(trips: DataFrame, events: DataFrame) -> DataFrame:
