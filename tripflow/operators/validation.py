@@ -262,3 +262,21 @@ def batch_stage_counts(feed: DataFrame) -> DataFrame:
         accepted.alias("accepted"),
         F.when(accepted, F.col("lines")).otherwise(F.lit(0)).cast("long").alias("staged"),
     )
+
+
+def feed_arrival_lag(feed: DataFrame) -> DataFrame:
+    """Per delivery batch: lines, lines with a readable event time, and how long after their event time they arrived.
+
+    Lag is ``received_at`` minus the event time in seconds (offsets dropped, as
+    staging reads them); lines without a readable time are counted but not timed.
+    """
+    parsed = fd.with_parsed_payload(feed)
+    micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(fd.event_time().cast("timestamp"))
+    lag = micros.cast("double") / 1e6
+    return parsed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(lag).alias("timed_lines"),
+        F.min(lag).alias("min_lag_s"),
+        F.avg(lag).alias("avg_lag_s"),
+        F.max(lag).alias("max_lag_s"),
+    )

@@ -369,3 +369,7 @@ def sample_trips_for_audit(spark, root):
 
 def flush_latency(spark, root):
     return reports.flush_latency(_t(spark, root, TRACKER), _t(spark, root, ARCHIVE))
+
+
+def feed_arrival_lag(spark, root):
+    return validation.feed_arrival_lag(_t(spark, root, FEED))
