@@ -243,6 +243,11 @@ class TableStore:
         top = self.max_ever(table, column, before)
         return 1 if top is None else int(top) + 1
 
+    def written(self, table: str, kind: str = APPEND) -> DataFrame:
+        """Every row written to ``table`` by committed parts of one kind (e.g. all appends), in one scan."""
+        paths = [p.path for p in self.parts(table) if p.kind == kind]
+        return self._read_paths(table, paths)
+
     def read_parts(self, table: str, step: int, kind: str = APPEND) -> DataFrame:
         """Only the rows written at one step."""
         part = [p for p in self.parts(table) if p.step == step and p.kind == kind]
@@ -316,3 +321,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(spark, f"materialized/{label}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_once(spark: SparkSession, df: DataFrame, folder: str, step: int) -> bool:
+    """Writes ``df`` as ``folder``/<step>-<attempt> unless a committed folder for ``step`` exists.
+
+    For append-only logs read as file streams: a replayed step adds nothing.
+    """
+    prefix = f"{step:012d}-"
+    if any(d.startswith(prefix) and path_exists(spark, f"{folder}/{d}/_SUCCESS") for d in list_dirs(spark, folder)):
+        return False
+    df.write.parquet(f"{folder}/{prefix}{uuid.uuid4().hex[:12]}")
+    return True
