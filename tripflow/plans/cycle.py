@@ -47,9 +47,14 @@ class StageOutcome:
     rejected: DataFrame
 
 
-def stage(store: TableStore, feed: DataFrame, step: int, whole_batches: bool = True) -> StageOutcome:
-    """Appends the feed's stageable lines to the cache and its rejected lines to the quarantine table."""
-    judged = va.judge_feed(feed)
+def stage(
+    store: TableStore, feed: DataFrame, step: int, whole_batches: bool = True, judged: DataFrame | None = None
+) -> StageOutcome:
+    """Appends the feed's stageable lines to the cache and its rejected lines to the quarantine table.
+
+    ``judged``: the feed already judged by ``validation.judge_feed``, when the caller needs it too.
+    """
+    judged = va.judge_feed(feed) if judged is None else judged
     staged = lc.stage_judged(judged, store.next_id(CACHE, before=step), whole_batches)
     store.append(CACHE, staged, step)
     store.append(REJECTS, va.rejected_from_judged(judged, whole_batches), step)

@@ -194,8 +194,10 @@ def check_unique_key(spark, root):
 def quarantine_bad_events(spark, root):
     """Judges every line; stages the valid ones and writes the rejected ones with reasons."""
     store = _store(spark, root, "quarantine")
-    cycle.stage(store, _t(spark, root, FEED), 1, whole_batches=False)
-    return validation.quarantine_reasons(_t(spark, root, FEED))
+    feed = _t(spark, root, FEED)
+    judged = validation.judge_feed(feed)
+    cycle.stage(store, feed, 1, whole_batches=False, judged=judged)
+    return judged.select("batch_id", "line_no", "valid", "batch_ok", "reasons")
 
 
 def reject_reason_counts(spark, root):
