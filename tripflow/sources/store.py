@@ -122,6 +122,9 @@ class TableStore:
         self.partitioning: dict[str, tuple[str, object]] = {
             "trips": ("start_date", F.to_date("start_time")),
         }
+        # Committed parts never change, so their commit times and partition folders are looked up once.
+        self._committed: dict[str, int] = {}
+        self._leaves: dict[str, list[str]] = {}
 
     def table_dir(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -138,7 +141,11 @@ class TableStore:
             if before is not None and step >= before:
                 continue
             path = f"{self.table_dir(table)}/{name}"
-            when = commit_time(self.spark, path)
+            when = self._committed.get(path)
+            if when is None:
+                when = commit_time(self.spark, path)
+                if when is not None:
+                    self._committed[path] = when
             if when is not None and ((step, kind) not in seen or when < committed_at[(step, kind)]):
                 seen[(step, kind)] = Part(step, kind, path)
                 committed_at[(step, kind)] = when
@@ -159,7 +166,9 @@ class TableStore:
         col, _ = self.partitioning[table]
         leaves = []
         for path in paths:
-            for name in list_dirs(self.spark, path):
+            if path not in self._leaves:
+                self._leaves[path] = list_dirs(self.spark, path)
+            for name in self._leaves[path]:
                 if not name.startswith(f"{col}="):
                     continue
                 value = name.split("=", 1)[1]
