@@ -233,3 +233,18 @@ def test_stamp_on_insert_reproduces_the_original_tracker(spark):
     assert row["flushed_at"] == T0
     pending = lifecycle.pending_trips(tracker.unionByName(lifecycle.track_completed(cache, tracker, stamp_on_insert=T0)))
     assert pending.count() == 0
+
+
+def test_time_literals_do_not_depend_on_the_process_time_zone(spark, monkeypatch):
+    import time
+
+    from tripflow.functions.times import ntz_literal
+
+    monkeypatch.setenv("TZ", "America/Los_Angeles")
+    time.tzset()
+    try:
+        got = spark.range(1).select(ntz_literal(dt.datetime(2025, 3, 10, 12, 30)).alias("t")).first()["t"]
+    finally:
+        monkeypatch.delenv("TZ")
+        time.tzset()
+    assert got == dt.datetime(2025, 3, 10, 12, 30)

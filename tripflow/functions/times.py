@@ -7,6 +7,8 @@ midnight. Any other text reads as null, never as an error.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     return F.when(text.rlike(ISO_LOCAL), local.try_cast("timestamp_ntz"))
 
 
+def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A zoneless timestamp literal built from ISO text, so no time zone of the Python process applies."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def format_iso_timestamp(ts: Column | str) -> Column:
     """``yyyy-mm-ddThh:mm:ss.ffffff``, leaving out the fraction when it is zero."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.times import format_iso_timestamp
+from ..functions.times import format_iso_timestamp, ntz_literal
 
 RIDERS = (1000, 9999)
 DRIVERS = (0, 2499)
@@ -80,7 +80,7 @@ def generate_trip_events(spark: SparkSession, trips: int, seed: int, start: dt.d
     dlat = _pick(seed, "dlat", -MAX_OFFSET_MICRODEG, MAX_OFFSET_MICRODEG)
     dlon = _pick(seed, "dlon", -MAX_OFFSET_MICRODEG, MAX_OFFSET_MICRODEG)
     span_us = SPAN_DAYS * 86_400 * 1_000_000
-    t1 = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(secs=(_pick(seed, "t", 0, span_us - 1) / 1e6).cast("decimal(18,6)"))
+    t1 = ntz_literal(start) + F.make_dt_interval(secs=(_pick(seed, "t", 0, span_us - 1) / 1e6).cast("decimal(18,6)"))
     ride = F.make_dt_interval(secs=(_pick(seed, "ride", 60_000_000, MAX_RIDE_MINUTES * 60_000_000) / 1e6).cast("decimal(18,6)"))
 
     def status(n: int) -> Column:

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.times import ntz_literal
+
 from ..functions.ids import canonical_trip_id
 from ..schemas import EVENT_COLUMNS, PAYLOAD_COLUMNS
 from .sequence import next_id, with_consecutive_ids
@@ -44,7 +46,7 @@ def new_tracker_rows(complete: DataFrame, tracker: DataFrame, stamp_on_insert: d
     ``stamp_on_insert`` sets the flush time at insert instead of leaving it null,
     as the original service did; such rows are never flushed.
     """
-    stamp = F.lit(stamp_on_insert).cast("timestamp_ntz") if stamp_on_insert else F.lit(None).cast("timestamp_ntz")
+    stamp = ntz_literal(stamp_on_insert) if stamp_on_insert else F.lit(None).cast("timestamp_ntz")
     return complete.join(tracker.select("trip_id"), "trip_id", "left_anti").select(
         "trip_id",
         F.lit(True).alias("is_complete"),
@@ -104,7 +106,7 @@ def evict_pending(cache: DataFrame, tracker: DataFrame) -> DataFrame:
 
 
 def mark_flushed(tracker: DataFrame, now: dt.datetime) -> DataFrame:
-    stamp = F.when(is_pending(), F.lit(now).cast("timestamp_ntz")).otherwise(F.col("flushed_at"))
+    stamp = F.when(is_pending(), ntz_literal(now)).otherwise(F.col("flushed_at"))
     return tracker.select("trip_id", "is_complete", stamp.alias("flushed_at"))
 
 
@@ -125,7 +127,7 @@ def flush_cycle(cache: DataFrame, tracker: DataFrame, archive: DataFrame, now: d
     eviction removes exactly the rows that were given archive ids.
     """
     archived = archive_rows(cache, tracker, archive)
-    stamped = tracker.filter(is_pending()).select("trip_id", "is_complete", F.lit(now).cast("timestamp_ntz").alias("flushed_at"))
+    stamped = tracker.filter(is_pending()).select("trip_id", "is_complete", ntz_literal(now).alias("flushed_at"))
     return FlushResult(
         archived=archived,
         evicted=archived.select(F.col("cache_event_id").alias("event_id")),
