@@ -75,5 +75,6 @@ def generate_trip_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pickup_hotspot_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Spatial clusters of pickup points (k-means on the unit sphere), with centre and pickups."""
     events = all_events(read_table(spark, root, CACHE), read_table(spark, root, ARCHIVE))
     return cluster_pickups(events)
