@@ -98,3 +98,18 @@ def test_store_search_reads_only_matching_date_folders(spark, scratch):
     scanned = pruned._jdf.queryExecution().executedPlan().toString()
     assert norm_rows(pruned) == norm_rows(search_trips(read_table(spark, root, TRIPS), *args))
     assert "start_date=2025-03-04" not in scanned and "start_date=2025-03-21" not in scanned
+
+
+def test_assembly_ignores_row_order_and_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from tripflow.operators.assembly import assemble_trips
+    from tripflow.operators.events import trip_events
+
+    root = data_dir("odd")
+    cache, archive = read_table(spark, root, CACHE), read_table(spark, root, ARCHIVE)
+    base = assemble_trips(trip_events(cache, archive))
+    shuffled = assemble_trips(
+        trip_events(cache.repartition(11).orderBy(F.rand(3)), archive.repartition(5).orderBy(F.rand(4)))
+    )
+    assert norm_rows(base) == norm_rows(shuffled)
