@@ -87,3 +87,25 @@ def test_stream_assembly_inserts_new_trips_once(spark, scratch):
     assert norm_rows(got.select(*TRIP_COLUMNS)) == norm_rows(want.select(*TRIP_COLUMNS))
     merged = store.read(TRIPS)
     assert merged.count() == merged.select("trip_id").distinct().count()
+
+
+def test_stream_flush_over_two_deliveries_equals_two_batch_cycles(spark, scratch):
+    root = data_dir("sf0.001")
+    feed = read_table(spark, root, FEED)
+    ids = sorted(r[0] for r in feed.select("batch_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    parts = [feed.filter(feed.batch_id <= cut), feed.filter(feed.batch_id > cut)]
+    batch = cycle.open_store(spark, os.path.join(scratch, "batch"), root)
+    stream = cycle.open_store(spark, os.path.join(scratch, "stream"), root)
+    source = os.path.join(scratch, "deliveries")
+    os.makedirs(source)
+    for i, part in enumerate(parts):
+        now = part.agg(F.max("received_at")).first()[0]
+        base = (i + 1) * 3
+        cycle.stage(batch, part, base - 2)
+        cycle.track(batch, base - 1)
+        cycle.flush(batch, base, now)
+        part.toPandas().to_parquet(os.path.join(source, f"{i:03d}.parquet"), index=False, coerce_timestamps="us")
+        got = sj.stream_flush(spark, source, stream, os.path.join(scratch, "checkpoint"))
+    assert norm_rows(got) == norm_rows(batch.written(ARCHIVE))
+    assert norm_rows(stream.read("trip_tracker")) == norm_rows(batch.read("trip_tracker"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.ids import canonical_trip_id
 from ..operators import lifecycle as lc
 from ..operators import validation as va
 from ..operators.assembly import new_trip_rows
@@ -63,9 +64,17 @@ def stage(
     return out
 
 
-def track(store: TableStore, step: int) -> DataFrame:
-    """Appends pending tracker rows for trips with exactly two cached events."""
-    added = lc.track_completed(store.read(CACHE, before=step), store.read(TRACKER, before=step))
+def track(store: TableStore, step: int, only: DataFrame | None = None) -> DataFrame:
+    """Appends pending tracker rows for trips with exactly two cached events.
+
+    ``only``: cache rows whose trips alone can have changed (e.g. the rows just
+    staged); the count then reads the cache for those trips only.
+    """
+    cache = store.read(CACHE, before=step)
+    if only is not None:
+        touched = only.select(canonical_trip_id("trip_id").alias("_t")).distinct()
+        cache = cache.join(touched, canonical_trip_id(cache["trip_id"]) == touched["_t"], "left_semi")
+    added = lc.track_completed(cache, store.read(TRACKER, before=step))
     store.append(TRACKER, added, step)
     return store.read_parts(TRACKER, step)
 
