@@ -113,3 +113,14 @@ def test_assembly_ignores_row_order_and_partitioning(spark):
         trip_events(cache.repartition(11).orderBy(F.rand(3)), archive.repartition(5).orderBy(F.rand(4)))
     )
     assert norm_rows(base) == norm_rows(shuffled)
+
+
+def test_generator_covers_every_rider_and_driver_at_scale(spark):
+    from pyspark.sql import functions as F
+
+    trips = 500_000
+    events = generate_trip_events(spark, trips, 7, dt.datetime(2025, 3, 1)).filter(F.col("checkpoint") == "pickup")
+    for column, n_ids in (("rider_id", 9000), ("driver_id", 2500)):
+        counts = events.groupBy(column).count().agg(F.count(F.lit(1)).alias("ids"), F.max("count").alias("top")).first()
+        assert counts["ids"] == n_ids
+        assert counts["top"] <= 2 * trips / n_ids
