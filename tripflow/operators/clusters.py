@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import in_globe
+from ..sources.store import materialize
 
 DEFAULT_CLUSTERS = 12
 DEFAULT_SEED = 7
@@ -32,7 +33,10 @@ def pickup_points(events: DataFrame) -> DataFrame:
 
 
 def pickup_hotspot_clusters(events: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = DEFAULT_SEED) -> DataFrame:
-    points = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pickup_points(events))
+    # k-means passes over its input once per iteration: read a written copy rather than recompute it.
+    points = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(
+        materialize(pickup_points(events), "pickup_points")
+    )
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(points)
     assigned = model.transform(points)
     grouped = assigned.groupBy("cluster").agg(
