@@ -147,8 +147,14 @@ def anti_new_trips(events: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def new_trip_rows(events: DataFrame, trips: DataFrame, salt: str = "") -> DataFrame:
-    """Assembled rows of trips absent from ``trips``: the rows a first-write-wins insert adds."""
-    return assemble_trips(events, salt).join(trips.select("trip_id"), "trip_id", "left_anti").select(*TRIP_COLUMNS)
+    """Assembled rows of trips absent from ``trips``: the rows a first-write-wins insert adds.
+
+    Events of trips already summarised are dropped before assembling, so only
+    new trips pay for collecting their events; the anti join and the grouping
+    share one partitioning on ``trip_id``.
+    """
+    fresh = events.join(trips.select("trip_id"), "trip_id", "left_anti")
+    return assemble_trips(fresh, salt).select(*TRIP_COLUMNS)
 
 
 def insert_if_absent(trips: DataFrame, rows: DataFrame) -> DataFrame:

@@ -112,7 +112,7 @@ def insert_if_absent(spark, root):
     """Writes the trips table with the new trips inserted as its next version."""
     store = _store(spark, root, "insert_if_absent")
     trips = store.read(TRIPS)
-    rows = assembly.assemble_trips(trip_events(store.read(CACHE), store.read(ARCHIVE)))
+    rows = assembly.new_trip_rows(trip_events(store.read(CACHE), store.read(ARCHIVE)), trips)
     store.replace(TRIPS, assembly.insert_if_absent(trips, rows), 1)
     return store.read(TRIPS)
 
