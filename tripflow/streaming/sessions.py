@@ -11,6 +11,11 @@ is cast to a zoned timestamp under the session time zone (UTC); the reported
 times stay zoneless. A session closes only when its last event lies strictly
 more than the gap before the newest event: the watermark trails the newest
 event by one microsecond, so a session ending exactly on it stays open.
+
+Across micro-batches the watermark is the price of bounded state: an event
+older than the watermark when it arrives is dropped. ``lateness`` widens the
+allowance (sessions then close that much later); with events arriving in time
+order, or the whole table in one micro-batch, the result is exact.
 """
 
 from __future__ import annotations
@@ -25,10 +30,10 @@ SESSION_GAP = "2 hours"
 WATERMARK_DELAY = "1 microsecond"
 
 
-def closed_trip_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def closed_trip_sessions(events: DataFrame, gap: str = SESSION_GAP, lateness: str = WATERMARK_DELAY) -> DataFrame:
     """Streaming sessions per canonical trip, emitted (append mode) once closed."""
     canon = events.withColumn("trip_id", canonical_trip_id("trip_id")).filter(F.col("trip_id").isNotNull())
-    timed = canon.withColumn("_event_time", F.col("timestamp").cast("timestamp")).withWatermark("_event_time", WATERMARK_DELAY)
+    timed = canon.withColumn("_event_time", F.col("timestamp").cast("timestamp")).withWatermark("_event_time", lateness)
     return timed.groupBy("trip_id", F.session_window("_event_time", gap)).agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
@@ -36,10 +41,10 @@ def closed_trip_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame
     )
 
 
-def expired_open_sessions(events: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+def expired_open_sessions(events: DataFrame, gap: str = SESSION_GAP, lateness: str = WATERMARK_DELAY) -> DataFrame:
     """Closed sessions with other than exactly two events."""
     return (
-        closed_trip_sessions(events, gap)
+        closed_trip_sessions(events, gap, lateness)
         .filter(F.col("events") != COMPLETE_EVENTS)
         .select("trip_id", "session_start", "session_end", "events")
     )
