@@ -201,7 +201,7 @@ def encode(documents: DataFrame, definition: str, text_column: str = "text", ids
         for texts in batches:
             yield pa.array(codec.encode(texts.to_pylist()), pa.binary())
 
-    return documents.withColumn(ids_column, _arrow(run, "binary")(F.col(text_column).cast("string")))
+    return documents.withColumn(ids_column, F.arrow_udf(run, "binary")(F.col(text_column).cast("string")))
 
 
 def decode(ids: Column, definition: str, documents: DataFrame) -> Column:
@@ -213,8 +213,5 @@ def decode(ids: Column, definition: str, documents: DataFrame) -> Column:
         for packed in batches:
             yield pa.array([codec.decode(p or b"") for p in packed.to_pylist()], pa.string())
 
-    return _arrow(run, "string")(ids)
+    return F.arrow_udf(run, "string")(ids)
 
-
-def _arrow(function, kind: str):
-    return F.arrow_udf(function, kind, F.ArrowUDFType.SCALAR_ITER)

@@ -227,7 +227,7 @@ def with_personal_spans(
         lists = [pa.array([[dict(zip(("start", "kind", "end"), s)) for s in f[i]] for f in found], arrow_spans) for i in (0, 1)]
         return pa.StructArray.from_arrays(lists, names=["strict", "added"])
 
-    find = F.arrow_udf(run, f"strict {SPAN_TYPE}, added {SPAN_TYPE}", F.ArrowUDFType.SCALAR)
+    find = F.arrow_udf(run, f"strict {SPAN_TYPE}, added {SPAN_TYPE}")
     return documents.withColumn(spans_column, find(F.col(text_column).cast("string")))
 
 
@@ -248,4 +248,4 @@ def redact(documents: DataFrame, model: BoostedTrees | None, text_column: str =
             out.append(text if text is None else "".join([*parts, text[at:]]))
         return pa.array(out, pa.string())
 
-    return documents.withColumn(text_column, F.arrow_udf(run, "string", F.ArrowUDFType.SCALAR)(F.col(text_column).cast("string")))
+    return documents.withColumn(text_column, F.arrow_udf(run, "string")(F.col(text_column).cast("string")))

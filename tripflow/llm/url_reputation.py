@@ -43,26 +43,36 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
-def _shrunk(groups: DataFrame, prior: Column) -> DataFrame:
-    """``groups`` with ``mean`` and ``weight``: the posterior of their share, from ``bad`` of ``pages`` and a prior mean.
+def _shrunk(groups: DataFrame) -> DataFrame:
+    """``groups`` with ``weight`` and ``weighted_bad``: the pages behind their posterior share, the prior's included.
 
-    The prior's strength comes from the method of moments: the less the groups'
-    shares spread beyond what drawing pages alone explains, the stronger it is.
+    ``groups`` counts ``bad`` of ``pages`` and names the ``prior`` share. The prior's
+    strength comes from the method of moments: the less the groups' shares spread
+    beyond what drawing pages alone explains, the more pages it is worth.
     """
-    groups = groups.withColumn("prior", prior)
     spread = F.col("prior") * (1 - F.col("prior"))
-    excess = groups.filter("pages > 1").agg(
-        F.sum("pages").alias("n"),
-        F.sum(F.col("pages") * (F.col("bad") / F.col("pages") - F.col("prior")) ** 2).alias("seen"),
-        F.sum(spread).alias("by_chance"),
-        F.sum(F.col("pages") * spread).alias("most"),
+    seen, by_chance, most = (
+        groups.filter("pages > 1")
+        .agg(
+            F.sum(F.col("pages") * (F.col("bad") / F.col("pages") - F.col("prior")) ** 2),
+            F.sum(spread),
+            F.sum(F.col("pages") * spread),
+        )
+        .first()
     )
     # Share of the greatest possible variance that lies between groups, kept away from 0 and 1.
-    between = (F.col("seen") - F.col("by_chance")) / F.greatest(F.col("most") - F.col("by_chance"), F.lit(1e-9))
-    bounded = F.greatest(F.lit(0.01), F.least(F.lit(0.9), F.coalesce(between, F.lit(0.5))))
-    strength = excess.select((1 / bounded - 1).alias("strength")).first()[0]
-    weight = F.col("pages") + strength
-    return groups.withColumn("mean", (F.col("bad") + F.lit(strength) * F.col("prior")) / weight).withColumn("weight", weight)
+    between = (seen - by_chance) / max(most - by_chance, 1e-9) if seen is not None else 0.5
+    strength = 1 / min(max(between, 0.01), 0.5) - 1
+    return groups.withColumns(
+        {"weight": F.col("pages") + F.lit(strength), "weighted_bad": F.col("bad") + F.lit(strength) * F.col("prior")}
+    )
+
+
+def _with_prior(groups: DataFrame, parents: DataFrame, name: str) -> DataFrame:
+    """``groups`` with their parent's posterior share as ``prior``, leaving out what the group itself added to it."""
+    above = parents.select(name, F.col("weight").alias("above"), F.col("weighted_bad").alias("above_bad"))
+    prior = (F.col("above_bad") - F.col("bad")) / (F.col("above") - F.col("pages"))
+    return groups.join(above, name).withColumn("prior", prior).drop("above", "above_bad")
 
 
 def host_reputation(labelled: DataFrame) -> DataFrame:
@@ -85,10 +95,11 @@ def host_reputation(labelled: DataFrame) -> DataFrame:
     suffixes = domains.groupBy("suffix").agg(*sums)
     pages, bad = suffixes.agg(F.sum("pages"), F.sum("bad")).first()
     overall = (float(bad or 0) + 1) / (float(pages or 0) + 2)
-    suffixes = _shrunk(suffixes, F.lit(overall)).select("suffix", F.col("mean").alias("above"))
-    domains = _shrunk(domains.join(suffixes, "suffix"), F.col("above")).select("domain", F.col("mean").alias("above"))
-    known = _shrunk(hosts.join(domains, "domain"), F.col("above"))
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
+    suffixes = _shrunk(suffixes.withColumn("prior", F.lit(overall)))
+    domains = _shrunk(_with_prior(domains, suffixes, "suffix"))
+    known = _shrunk(_with_prior(hosts.drop("suffix"), domains, "domain"))
+    known = known.withColumn("mean", F.col("weighted_bad") / F.col("weight"))
+    deviation = F.sqrt(F.greatest(F.col("mean") * (1 - F.col("mean")), F.lit(0.0)) / (F.col("weight") + 1))
     return known.select("host", "pages", "bad", "mean", (F.col("mean") - BOUND_WIDTH * deviation).alias("lower"))
 
 
