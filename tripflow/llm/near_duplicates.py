@@ -9,10 +9,12 @@ shingles reaches the threshold; groups are the connected components of links.
 2. Signatures are cut into bands; nodes that share a band are candidates. With
    40 bands of 5 rows a pair at similarity 0.75 shares none with probability
    2e-5, and at 0.8 with 1e-7.
-3. Members of a band are paired with a few representatives, never with each
-   other. Only where a band still holds more than one component afterwards are
-   members of different components paired, so no candidate link is lost and a
-   large group of copies does not produce all its pairs.
+3. Members of a band are paired with a representative, not with each other. In
+   bands that then hold more than one component, each member is paired with a
+   representative of another component, drawn anew in each of ``ROUNDS`` rounds.
+   Only members whose components still differ are paired with each other, and only
+   when the shingles they share with any other component could suffice for a link,
+   so texts with one passage in common are not all compared. No candidate link is lost.
 4. A pair's signatures are compared batch by batch. After each batch the
    posterior of its similarity decides: when the chance of reaching the
    threshold is below ``miss``, the pair is dropped. Survivors are confirmed on
@@ -36,7 +38,8 @@ from .text import canonical_bytes, free_name, mix, rows_of, shingle_hashes
 
 BANDS, ROWS = 40, 5
 BATCH = 40  # signature values compared between two looks at the posterior
-REPRESENTATIVES = 4  # orders in which a band's representative is chosen
+REPRESENTATIVES = 4  # orders in which a band's first representative is chosen
+ROUNDS = 2
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = np.random.default_rng(8).integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -143,6 +146,15 @@ def _confirm(shingle_size: int, percent: int):
     return confirm
 
 
+def _shingles(shingle_size: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node, text in rows_of(batches, "node", "text"):
+            hashes = np.unique(shingle_hashes(canonical_bytes(text), shingle_size)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), node)), pa.array(hashes)], names=["node", "shingle"])
+
+    return shingles
+
+
 def near_duplicate_groups(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -193,13 +205,16 @@ def near_duplicate_groups(
     marks = distinct.select("node", "marks")
     texts_of = distinct.select("node", "id", "text_hash")
 
+    def with_text(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.join(texts_of, "node")
+        same = F.col("w.id").eqNullSafe(F.col("s.id")) & (F.col("w.text_hash") == F.col("s.text_hash"))
+        return source.alias("s").join(wanted.alias("w"), same).select("node", "text")
+
     def linked(pairs: DataFrame) -> DataFrame:
         signed_pairs = pairs.join(marks.toDF("a", "marks_a"), "a").join(marks.toDF("b", "marks_b"), "b")
         needed = least_matches(percent / 100, miss)
         likely = materialize(signed_pairs.mapInArrow(_prune(needed), "a long, b long"), "likely")
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts_of, "node")
-        same = F.col("w.id").eqNullSafe(F.col("s.id")) & (F.col("w.text_hash") == F.col("s.text_hash"))
-        texts = source.alias("s").join(wanted.alias("w"), same).select("node", "text")
+        texts = with_text(likely.select("a").unionByName(likely.select(F.col("b").alias("a"))).distinct().toDF("node"))
         both = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         return both.mapInArrow(_confirm(shingle_size, percent), "a long, b long").distinct()
 
@@ -210,21 +225,50 @@ def near_duplicate_groups(
     links = materialize(linked(stars), "links")
     roots = materialize(connected_components(links), "roots")
 
-    # Bands that still hold several components: pair members of different ones.
-    labelled = members.join(roots, "node", "left").select(
-        "band", "node", "n_shingles", F.coalesce("root", "node").alias("root")
-    )
-    split = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    open_members = materialize(labelled.join(split.select("band"), "band"), "open_bands")
+    def open_bands(roots: DataFrame) -> DataFrame:
+        """Members of the bands that hold several components, with their component."""
+        labelled = members.join(roots, "node", "left").select(
+            "band", "node", "n_shingles", F.coalesce("root", "node").alias("root")
+        )
+        split = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+        return materialize(labelled.join(split.select("band"), "band"), "open-bands")
+
+    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
+        similar = pairs.filter(similar_size(F.col("n_shingles"), F.col("other.n_shingles")))
+        ends = similar.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
+        return materialize(connected_components(roots.toDF("a", "b").unionByName(linked(ends.distinct()))), "roots")
+
+    for turn in range(ROUNDS):
+        open_members = open_bands(roots)
+        drawn = F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)), "node", "root", "n_shingles"))
+        with_first = open_members.join(open_members.groupBy("band").agg(drawn.alias("first")), "band")
+        elsewhere = F.col("root") != F.col("first.root")
+        second = with_first.filter(elsewhere).groupBy("band").agg(drawn.alias("second"))
+        other = F.when(elsewhere, F.col("first")).otherwise(F.col("second"))
+        roots = merged(roots, with_first.join(second, "band").select("node", "n_shingles", other.alias("other")))
+
+    open_members = open_bands(roots)
+    shingles = with_text(open_members.select("node").distinct()).mapInArrow(_shingles(shingle_size), "node long, shingle long")
+    shingles = shingles.join(open_members.select("node", "root").distinct(), "node")
+    holders = shingles.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    closed = holders.filter("low = high").select("shingle")
+    own = shingles.join(closed, "shingle").groupBy("node").agg(F.countDistinct("shingle").alias("own"))
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    open_members = open_members.join(own, "node", "left").withColumn("common", common).join(distinct.select("node", "bands"), "node")
+    # Even if all its common shingles were in one other text, that text would have to hold this share of them.
+    open_members = materialize(open_members.filter(100 * common >= percent * F.col("n_shingles")), "open-bands")
     left, right = open_members.alias("l"), open_members.alias("r")
-    across = (
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.root") < F.col("r.root")))
-        .filter(similar_size(F.col("l.n_shingles"), F.col("r.n_shingles")))
-        .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
-        .distinct()
+    most = F.least("l.common", "r.common") * (100 + percent)
+    across = left.join(
+        right,
+        (F.col("l.band") == F.col("r.band"))
+        & (F.col("l.root") < F.col("r.root"))
+        & (most >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles")))
+        # A pair that shares several bands is taken in the first of them.
+        & (F.col("l.band") == F.element_at(F.array_intersect("l.bands", "r.bands"), 1)),
     )
-    more = materialize(linked(across), "links")
-    roots = connected_components(roots.toDF("a", "b").unionByName(more))
+    other = F.struct("r.node", "r.n_shingles").alias("other")
+    roots = merged(roots, across.select(F.col("l.node").alias("node"), F.col("l.n_shingles").alias("n_shingles"), other))
 
     grouped = (
         signed.select("id", "row_no", "text_hash", "n_shingles", "set_key")
