@@ -44,3 +44,9 @@ def format_iso_timestamp(ts: Column | str) -> Column:
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     micros = F.date_format(ts, "SSSSSS")
     return F.when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one zoneless time to another, microseconds as a fraction; the session time zone plays no part."""
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return (end - start).cast("interval second").cast("decimal(20,6)").cast("double")

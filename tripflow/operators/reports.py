@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km, in_globe, round_half_even
 from ..functions.ids import canonical_trip_id
+from ..functions.times import seconds_between
 from .lifecycle import COMPLETE_EVENTS
 
 OVERSIZED_THRESHOLD = 10
@@ -208,11 +209,9 @@ def route_great_circle_distance(trips: DataFrame) -> DataFrame:
 
 
 def trip_duration_stats(trips: DataFrame) -> DataFrame:
-    micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
-    seconds = micros.cast("double") / 1e6
     return (
         trips.filter(F.col("end_time").isNotNull())
-        .withColumn("_s", seconds)
+        .withColumn("_s", seconds_between("start_time", "end_time"))
         .groupBy(F.to_date("start_time").alias("start_date"))
         .agg(_count().alias("trips"), F.min("_s").alias("min_s"), F.avg("_s").alias("avg_s"), F.max("_s").alias("max_s"))
     )
@@ -247,7 +246,6 @@ def flush_latency(tracker: DataFrame, archive: DataFrame) -> DataFrame:
         .agg(F.max("timestamp").alias("last_event"), _count().alias("events"))
     )
     flushed = tracker.filter(F.col("flushed_at").isNotNull()).select("trip_id", "flushed_at")
-    micros = F.unix_micros(F.col("flushed_at").cast("timestamp")) - F.unix_micros(F.col("last_event").cast("timestamp"))
     return flushed.join(last, "trip_id").select(
-        "trip_id", "events", "last_event", "flushed_at", (micros.cast("double") / 1e6).alias("wait_s")
+        "trip_id", "events", "last_event", "flushed_at", seconds_between("last_event", "flushed_at").alias("wait_s")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import canonical_trip_id, is_uuid_spelling
+from ..functions.times import seconds_between
 from ..schemas import CHECKPOINTS, EVENT_STATUSES
 from ..sources import feed as fd
 from ..sources.store import materialize
@@ -190,13 +191,14 @@ def quarantine_reasons(feed: DataFrame) -> DataFrame:
 
 def reject_reason_counts(feed: DataFrame) -> DataFrame:
     """Lines per rejection reason, plus valid lines lost because their batch was rejected."""
-    judged = judge_lines(feed)
-    tagged = judged.select(
-        F.explode(
-            F.when(F.col("valid") & ~F.col("batch_ok"), F.array(F.lit(LOST_WITH_BATCH))).otherwise(F.col("reasons"))
-        ).alias("reason")
-    )
-    return tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    reasons = fd.with_parsed_payload(feed).select("batch_id", line_reasons().alias("reasons"))
+    # Per batch, one count for each reason met; a null reason stands for valid lines.
+    counts = reasons.select("batch_id", F.explode_outer("reasons").alias("reason")).groupBy("batch_id", "reason")
+    batches = counts.agg(F.count(F.lit(1)).alias("lines")).groupBy("batch_id")
+    batches = batches.agg(F.collect_list(F.struct("reason", "lines")).alias("counts"), F.count("reason").alias("bad"))
+    rejected = batches.filter("bad > 0").select(F.inline("counts"))
+    lost = F.coalesce(F.col("reason"), F.lit(LOST_WITH_BATCH))
+    return rejected.groupBy(lost.alias("reason")).agg(F.sum("lines").alias("lines"))
 
 
 FLAT_COLUMNS = ("trip_id", "rider_id", "driver_id", "timestamp", "location_lat", "location_lon", "address", "status", "checkpoint")
@@ -234,19 +236,6 @@ def rejected_from_judged(judged: DataFrame, whole_batches: bool = True) -> DataF
     return judged.filter(drop).select("batch_id", "line_no", "received_at", "payload", reasons.alias("reasons"))
 
 
-def stageable_lines(feed: DataFrame, whole_batches: bool = True) -> DataFrame:
-    """Valid lines as flat events, still keyed by (batch_id, line_no), with ``received_at``.
-
-    With ``whole_batches`` a batch holding any invalid line contributes nothing.
-    """
-    return staged_from_judged(judge_feed(feed), whole_batches)
-
-
-def rejected_lines(feed: DataFrame, whole_batches: bool = True) -> DataFrame:
-    """Lines that are not staged, with their reasons (``lost_with_batch`` for valid lines of a rejected batch)."""
-    return rejected_from_judged(judge_feed(feed), whole_batches)
-
-
 def batch_stage_counts(feed: DataFrame) -> DataFrame:
     """Per batch: lines, valid lines, whether accepted, and lines staged."""
     judged = fd.with_parsed_payload(feed).withColumn("valid", F.size(line_reasons()) == 0)
@@ -271,8 +260,7 @@ def feed_arrival_lag(feed: DataFrame) -> DataFrame:
     staging reads them); lines without a readable time are counted but not timed.
     """
     parsed = fd.with_parsed_payload(feed)
-    micros = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(fd.event_time().cast("timestamp"))
-    lag = micros.cast("double") / 1e6
+    lag = seconds_between(fd.event_time(), "received_at")
     return parsed.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(lag).alias("timed_lines"),

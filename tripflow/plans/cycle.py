@@ -60,7 +60,7 @@ def stage(
     store.append(CACHE, staged, step)
     store.append(REJECTS, va.rejected_from_judged(judged, whole_batches), step)
     out = StageOutcome(store.read_parts(CACHE, step), store.read_parts(REJECTS, step))
-    log.info("step %d staged into %s", step, CACHE)
+    log.info("step %d: %d events staged, %d lines set aside", step, out.staged.count(), out.rejected.count())
     return out
 
 
@@ -76,7 +76,9 @@ def track(store: TableStore, step: int, only: DataFrame | None = None) -> DataFr
         cache = cache.join(touched, canonical_trip_id(cache["trip_id"]) == touched["_t"], "left_semi")
     added = lc.track_completed(cache, store.read(TRACKER, before=step))
     store.append(TRACKER, added, step)
-    return store.read_parts(TRACKER, step)
+    added = store.read_parts(TRACKER, step)
+    log.info("step %d: %d trips newly tracked", step, added.count())
+    return added
 
 
 def flush(store: TableStore, step: int, now: dt.datetime) -> lc.FlushResult:
@@ -90,6 +92,7 @@ def flush(store: TableStore, step: int, now: dt.datetime) -> lc.FlushResult:
     store.append(ARCHIVE, result.archived, step)
     store.delete(CACHE, result.evicted, step)
     store.update(TRACKER, result.stamped, step)
+    log.info("step %d: %d trips flushed", step, store.read_parts(TRACKER, step).count())
     return result
 
 

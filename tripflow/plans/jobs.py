@@ -300,9 +300,7 @@ def archive_events(spark, root):
 def evict_cache(spark, root):
     """Writes the cache without the events of pending trips as the cache's next version."""
     store = _store(spark, root, "evict_cache")
-    cache = store.read(CACHE)
-    kept = lifecycle.evict_pending(cache, store.read(TRACKER))
-    store.delete(CACHE, cache.select("event_id").join(kept.select("event_id"), "event_id", "left_anti"), 1)
+    store.delete(CACHE, lifecycle.join_pending_events(store.read(CACHE), store.read(TRACKER)), 1)
     return store.read(CACHE)
 
 

@@ -37,13 +37,24 @@ def _text_col(field: str) -> str:
     return f"_t_{field}"
 
 
+def _whole_json(payload: Column) -> Column:
+    """The payload as a VARIANT when it is one JSON value and nothing more, else null.
+
+    The parser stops after the first value. Text behind it shows when the payload
+    is put inside an array and inside an object: no ending fits both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"x":'), payload, F.lit("}")))
+    return F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(payload))
+
+
 def with_parsed_payload(feed: DataFrame) -> DataFrame:
     """Adds the parsed payload and, per field, its JSON kind and text, each extracted once.
 
     Every check below reads these columns, so a line is parsed and each field
     looked up a single time however many rules refer to it.
     """
-    parsed = feed.withColumn(PAYLOAD, F.try_parse_json("payload"))
+    parsed = feed.withColumn(PAYLOAD, _whole_json(F.col("payload")))
     kinds = [F.schema_of_variant(F.variant_get(F.col(PAYLOAD), _path(f), "variant")).alias(_kind_col(f)) for f in ALL_FIELDS]
     with_kinds = parsed.select("*", F.schema_of_variant(F.col(PAYLOAD)).alias("_k_payload"), *kinds)
     texts = [

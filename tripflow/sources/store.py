@@ -273,7 +273,8 @@ class TableStore:
         writer = out.write.mode("errorifexists")
         if table in self.partitioning:
             col, expr = self.partitioning[table]
-            out = out.withColumn(col, expr)
+            # Rows of one folder meet in few tasks, so each folder gets few files.
+            out = out.withColumn(col, expr).hint("rebalance", col)
             writer = out.write.mode("errorifexists").partitionBy(col)
         writer.parquet(path)
         return True

@@ -6,45 +6,59 @@ session's state once the stream's event time has moved more than the gap past
 its last event. Closed sessions that do not hold exactly two events (open
 trips, stuck devices) are reported.
 
-Spark refuses watermarks on zoneless timestamps, so a copy of the event time
-is cast to a zoned timestamp under the session time zone (UTC); the reported
-times stay zoneless. A session closes only when its last event lies strictly
-more than the gap before the newest event: the watermark trails the newest
-event by one microsecond, so a session ending exactly on it stays open.
+A session closes only when its last event lies strictly more than the gap
+before the newest event, to the microsecond. Spark keeps watermarks in
+milliseconds, so sessions are formed on a stretched clock: it runs a thousand
+times as fast, which makes a microsecond a millisecond, and the watermark
+trails the newest event by one of those. The reported times are the real ones.
 
 Across micro-batches the watermark is the price of bounded state: an event
-older than the watermark when it arrives is dropped. ``lateness`` widens the
+older than the watermark when it arrives is dropped. ``lateness_s`` widens the
 allowance (sessions then close that much later); with events arriving in time
 order, or the whole table in one micro-batch, the result is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import canonical_trip_id
+from ..functions.times import ntz_literal, seconds_between
 from ..operators.lifecycle import COMPLETE_EVENTS
 
-SESSION_GAP = "2 hours"
-WATERMARK_DELAY = "1 microsecond"
+SESSION_GAP_S = 2 * 3600
+LATENESS_S = 1e-6
+STRETCH = 1000
+ORIGIN = dt.datetime(2025, 1, 1)  # where the stretched clock and the real one agree
+
+
+def _stretched(time: str) -> Column:
+    micros = (F.lit(1_000_000) * STRETCH * seconds_between(ntz_literal(ORIGIN), time).cast("decimal(20,6)")).cast("long")
+    return F.timestamp_micros(micros + F.lit(int(ORIGIN.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000))
+
+
+def _interval(seconds: float) -> str:
+    return f"{round(seconds * STRETCH * 1000)} milliseconds"
 
 
-def closed_trip_sessions(events: DataFrame, gap: str = SESSION_GAP, lateness: str = WATERMARK_DELAY) -> DataFrame:
+def closed_trip_sessions(events: DataFrame, gap_s: float = SESSION_GAP_S, lateness_s: float = LATENESS_S) -> DataFrame:
     """Streaming sessions per canonical trip, emitted (append mode) once closed."""
     canon = events.withColumn("trip_id", canonical_trip_id("trip_id")).filter(F.col("trip_id").isNotNull())
-    timed = canon.withColumn("_event_time", F.col("timestamp").cast("timestamp")).withWatermark("_event_time", lateness)
-    return timed.groupBy("trip_id", F.session_window("_event_time", gap)).agg(
+    timed = canon.withColumn("_event_time", _stretched("timestamp")).withWatermark("_event_time", _interval(lateness_s))
+    return timed.groupBy("trip_id", F.session_window("_event_time", _interval(gap_s))).agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
     )
 
 
-def expired_open_sessions(events: DataFrame, gap: str = SESSION_GAP, lateness: str = WATERMARK_DELAY) -> DataFrame:
+def expired_open_sessions(events: DataFrame, gap_s: float = SESSION_GAP_S, lateness_s: float = LATENESS_S) -> DataFrame:
     """Closed sessions with other than exactly two events."""
     return (
-        closed_trip_sessions(events, gap, lateness)
+        closed_trip_sessions(events, gap_s, lateness_s)
         .filter(F.col("events") != COMPLETE_EVENTS)
         .select("trip_id", "session_start", "session_end", "events")
     )
