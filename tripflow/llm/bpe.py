@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 8_000_000  # text held as separate words at a time
-REMEMBERED_UNITS = 600_000
+CHUNK_CHARS = 4_000_000  # text held as separate words at a time
+REMEMBERED_UNITS = 250_000
 UNIT_START = re.compile(r"(?= \S)")
 # The byte-level splitting rule, for ASCII text alone; other text goes through the library's splitter.
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
@@ -110,34 +110,46 @@ class PairMerger:
         return [packed[low:high] for low, high in zip(counts.tolist(), counts[1:].tolist(), strict=False)]
 
 
-class Codec:
-    """Encodes and decodes with one vocabulary file's content (a JSON byte-level BPE model)."""
+# Printable bytes are spelt as themselves, the others as the code points from 256 on, in order.
+BYTE_OF = {chr(b): b for b in PRINTABLE}
+BYTE_OF |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(PRINTABLE))}
+SPELLING = {b: c for c, b in BYTE_OF.items()}
+
+
+class Decoder:
+    """Turns packed ids back into text."""
+
+    def __init__(self, definition: str):
+        content = json.loads(definition)
+        vocabulary, added = content["model"]["vocab"], content.get("added_tokens", [])
+        self.pieces: list[bytes] = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in added)]))
+        for token, number in vocabulary.items():
+            self.pieces[number] = bytes(BYTE_OF[c] for c in token) if all(c in BYTE_OF for c in token) else token.encode()
+        for token in added:
+            self.pieces[token["id"]] = token["content"].encode()
+
+    def decode(self, packed: bytes | None) -> str:
+        return b"".join([self.pieces[i] for i in np.frombuffer(packed or b"", "<u4").tolist()]).decode(errors="replace")
+
+
+class Encoder:
+    """Encodes with one vocabulary file's content (a JSON byte-level BPE model)."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         content = json.loads(definition)
-        vocabulary = content["model"]["vocab"]
         if content.get("normalizer") or content["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("only byte-level vocabularies without a normalizer are supported")
         added = content.get("added_tokens", [])
         if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("added tokens that take in neighbouring text are not supported")
-        self.merger = PairMerger(vocabulary, content["model"]["merges"])
+        self.merger = PairMerger(content["model"]["vocab"], content["model"]["merges"])
         self.split = Tokenizer.from_str(definition).pre_tokenizer.pre_tokenize_str
         self.added = {t["content"]: np.array([t["id"]], "<u4").tobytes() for t in added}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(longest_first)})") if added else None
         self.known: dict[str, bytes] = {}
-        # Printable bytes are spelt as themselves, the others as the code points from 256 on, in order.
-        others = [b for b in range(256) if b not in set(PRINTABLE)]
-        byte_of = {chr(b): b for b in PRINTABLE} | {chr(256 + i): b for i, b in enumerate(others)}
-        self.spelling = {b: c for c, b in byte_of.items()}
-        self.pieces: list[bytes] = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in added)]))
-        for token, number in vocabulary.items():
-            self.pieces[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
-        for token in added:
-            self.pieces[token["id"]] = token["content"].encode()
 
     def _units(self, text: str) -> list[str]:
         """Parts of the text that are encoded independently of each other."""
@@ -151,7 +163,7 @@ class Codec:
     def _words(self, unit: str) -> list[str]:
         """The words of a unit in the vocabulary's spelling, one character per byte."""
         if unit.isascii():
-            return [w.translate(self.spelling) for w in ASCII_WORDS.findall(unit)]
+            return [w.translate(SPELLING) for w in ASCII_WORDS.findall(unit)]
         return [w for w, _ in self.split(unit)]
 
     def _learn(self, units: set[str]) -> None:
@@ -161,25 +173,23 @@ class Codec:
         ids = dict(zip(distinct, self.merger.encode(distinct), strict=True))
         self.known.update((unit, b"".join([ids[w] for w in parts])) for unit, parts in words)
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The packed ids of each text; none for null."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text; none for null. Only a chunk of the texts is taken apart at a time."""
         out: list[bytes] = []
         at = 0
         while at < len(texts):
             chunk, size = [], 0
-            while at < len(texts) and (not chunk or size + len(texts[at] or "") <= CHUNK_CHARS):
-                size += len(texts[at] or "")
-                chunk.append(self._units(texts[at] or ""))
+            while at < len(texts) and size <= CHUNK_CHARS:
+                text = texts[at].as_py() or ""
+                size += len(text)
+                chunk.append(self._units(text))
                 at += 1
             if len(self.known) > REMEMBERED_UNITS:
                 self.known.clear()
             self.known.update(self.added)
             self._learn({unit for units in chunk for unit in units if unit not in self.known})
             out += [b"".join([self.known[unit] for unit in units]) for units in chunk]
-        return out
-
-    def decode(self, packed: bytes) -> str:
-        return b"".join([self.pieces[i] for i in np.frombuffer(packed, "<u4").tolist()]).decode(errors="replace")
+        return pa.array(out, pa.binary())
 
 
 def read_definition(path: str) -> str:
@@ -197,9 +207,9 @@ def encode(documents: DataFrame, definition: str, text_column: str = "text", ids
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
+        encoder = Encoder(shared.value)
         for texts in batches:
-            yield pa.array(codec.encode(texts.to_pylist()), pa.binary())
+            yield encoder.encode(texts)
 
     return documents.withColumn(ids_column, F.arrow_udf(run, "binary")(F.col(text_column).cast("string")))
 
@@ -209,9 +219,9 @@ def decode(ids: Column, definition: str, documents: DataFrame) -> Column:
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
+        decoder = Decoder(shared.value)
         for packed in batches:
-            yield pa.array([codec.decode(p or b"") for p in packed.to_pylist()], pa.string())
+            yield pa.array([decoder.decode(ids.as_py()) for ids in packed], pa.string())
 
     return F.arrow_udf(run, "string")(ids)
 
