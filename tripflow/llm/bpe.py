@@ -21,9 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .text import free_name
+
 CHUNK_CHARS = 4_000_000  # text held as separate words at a time
 REMEMBERED_UNITS = 250_000
 UNIT_START = re.compile(r"(?= \S)")
@@ -197,31 +199,40 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def encode(documents: DataFrame, definition: str, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
+def encode(
+    documents: DataFrame, definition: str, text_column: str = "text", ids_column: str = "token_ids", decoded_column: str | None = None
+) -> DataFrame:
     """``documents`` with the packed token ids of ``text_column`` in ``ids_column``.
 
-    ``definition`` is the content of the vocabulary file, sent to the executors
-    once. Null and empty texts get no ids (an empty binary). A column already
-    called ``ids_column`` is replaced. Rows are independent: repeated rows give repeated results.
+    With ``decoded_column`` the ids are also decoded again, in the same task; it
+    equals the text unless the vocabulary loses something. ``definition`` is the
+    content of the vocabulary file, sent to the executors once. Null and empty
+    texts get no ids (an empty binary) and decode to an empty text. Columns already
+    called so are replaced. Rows are independent: repeated rows give repeated results.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
+        decoder = Decoder(shared.value) if decoded_column else None
         for texts in batches:
-            yield encoder.encode(texts)
+            ids = encoder.encode(texts)
+            back = [decoder.decode(x.as_py()) for x in ids] if decoder else [None] * len(ids)
+            yield pa.StructArray.from_arrays([ids, pa.array(back, pa.string())], names=["ids", "decoded"])
 
-    return documents.withColumn(ids_column, F.arrow_udf(run, "binary")(F.col(text_column).cast("string")))
+    coded = free_name(documents, "coded")
+    out = documents.withColumn(coded, F.arrow_udf(run, "ids binary, decoded string")(F.col(text_column).cast("string")))
+    columns = {ids_column: F.col(f"{coded}.ids")} | ({decoded_column: F.col(f"{coded}.decoded")} if decoded_column else {})
+    return out.withColumns(columns).drop(coded)
 
 
-def decode(ids: Column, definition: str, documents: DataFrame) -> Column:
-    """The text of packed token ids, special tokens included; invalid UTF-8 becomes U+FFFD."""
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+def decode(encoded: DataFrame, definition: str, ids_column: str = "token_ids", text_column: str = "text") -> DataFrame:
+    """``encoded`` with the text of its packed ids, special tokens included; invalid UTF-8 becomes U+FFFD."""
+    shared = encoded.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(shared.value)
         for packed in batches:
             yield pa.array([decoder.decode(ids.as_py()) for ids in packed], pa.string())
 
-    return F.arrow_udf(run, "string")(ids)
-
+    return encoded.withColumn(text_column, F.arrow_udf(run, "string")(F.col(ids_column)))

@@ -94,13 +94,12 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Each document's token count, and digests of its token ids and of the text they decode to."""
     definition = vocabulary_definition()
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    encoded = bpe.encode(documents, definition).drop("text")
-    decoded = bpe.decode(F.col("token_ids"), definition, encoded)
+    encoded = bpe.encode(documents, definition, decoded_column="decoded")
     return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decoded.cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -29,6 +29,7 @@ from .text import canonical_bytes, shingle_hashes
 
 DEPTH = 2
 LEAST_SHARE = 2e-6
+CONTEXT_SHARE = 1e-4  # least share of a word that contexts are made of
 DISCOUNT = 0.5  # taken off each successor's count for those not stored
 CHUNK_BYTES = 2_000_000
 TALLY_SIZE = 2_000_000  # distinct codes a task counts before passing them on
@@ -119,6 +120,7 @@ class SuffixTree:
 
     words: np.ndarray
     single: np.ndarray  # by symbol; 1 for words outside the tree, whose own chance is joined later
+    leads: np.ndarray  # by symbol: whether contexts may hold it
     levels: list[Level] = field(default_factory=list)
 
     def codes(self, words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -130,13 +132,16 @@ class SuffixTree:
         inside[ends] = False
         symbols[inside] = np.where(known, at + FIRST_WORD, OTHER)
         codes, starts = symbols.copy(), ends - n_words
+        unbroken = np.ones(len(symbols), dtype=bool)
         for back in range(1, DEPTH + 1):
             before = np.concatenate((np.full(back, END), symbols[:-back])) if len(symbols) > back else np.full(len(symbols), END)
             # Nothing of the previous text is seen: before a text stand end marks only.
             for k in range(back):
                 own = starts[n_words >= k] + k
                 before[own] = END
-            codes |= before << (BITS * back)
+            # A context ends at the first word, looking back, that none may hold.
+            unbroken &= self.leads[before]
+            codes |= np.where(unbroken, before, OTHER) << (BITS * back)
         return codes
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
@@ -221,7 +226,9 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     scale = total + distinct + int(n_texts > 0) + 1
     frequent = words.filter(F.col("n") >= LEAST_SHARE * total).toPandas().sort_values("code")
     counts = np.concatenate(([scale - 1, n_texts], frequent["n"].to_numpy(float)))
-    tree = SuffixTree(frequent["code"].to_numpy(np.int64), (counts + 1) / scale)
+    leads = counts >= CONTEXT_SHARE * total
+    leads[[OTHER, END]] = False, True
+    tree = SuffixTree(frequent["code"].to_numpy(np.int64), (counts + 1) / scale, leads)
     grow(tree, materialize(counted(learnt, tree.codes), "context-counts"), total)
     model = spark.sparkContext.broadcast(tree)
 
