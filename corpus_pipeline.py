@@ -41,14 +41,13 @@ def hide_personal_data(spark: SparkSession, documents: DataFrame, root: str) ->
 def to_tokens(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents with their packed token ids, their number, and whether decoding them gives the text back."""
     definition = vocabulary_definition()
-    encoded = bpe.encode(documents, definition)
-    decoded = bpe.decode(F.col("token_ids"), definition, encoded)
+    encoded = bpe.encode(documents, definition, decoded_column="decoded")
     return encoded.withColumns(
         {
             "n_tokens": (F.octet_length("token_ids") / 4).cast("long"),
-            "decodes_to_text": decoded == F.coalesce("text", F.lit("")),
+            "decodes_to_text": F.col("decoded") == F.coalesce("text", F.lit("")),
         }
-    )
+    ).drop("decoded")
 
 
 STAGES = [
