@@ -140,7 +140,8 @@ def find_contamination(
     own_key, own_words, found = (free_name(documents, n) for n in ("text_key", "words_of_text", "matches"))
     candidates = materialize(_candidates(texts, items), "candidates").withColumnRenamed("key", own_key)
     candidates = candidates.withColumnRenamed("candidates", found)
-    joined = documents.withColumn(own_key, key).join(candidates, own_key, "left")
+    # Candidates grow with the documents, so they are never broadcast; hashing them spares a sort of the texts.
+    joined = documents.withColumn(own_key, key).join(candidates.hint("shuffle_hash"), own_key, "left")
     matched = joined.withColumn(own_words, words).withColumn(
         found, F.when(F.col(found).isNotNull(), let(F.col(own_words), lambda w: _matches(w, F.col(found))))
     )
