@@ -12,9 +12,10 @@ shingles reaches the threshold; groups are the connected components of links.
 3. Members of a band are paired with a representative, not with each other. In
    bands that then hold more than one component, each member is paired with a
    representative of another component, drawn anew in each of ``ROUNDS`` rounds.
-   Only members whose components still differ are paired with each other, and only
-   when the shingles they share with any other component could suffice for a link,
-   so texts with one passage in common are not all compared. No candidate link is lost.
+   Members whose components still differ are looked up by their rarest shingles: two
+   texts are paired only when they meet in one so early that the rest could suffice
+   for a link. Texts with one passage in common, or just too far from a large group,
+   are so not compared with each of its members. No candidate link is lost.
 4. A pair's signatures are compared batch by batch. After each batch the
    posterior of its similarity decides: when the chance of reaching the
    threshold is below ``miss``, the pair is dropped. Survivors are confirmed on
@@ -247,28 +248,26 @@ def near_duplicate_groups(
         other = F.when(elsewhere, F.col("first")).otherwise(F.col("second"))
         roots = merged(roots, with_first.join(second, "band").select("node", "n_shingles", other.alias("other")))
 
-    open_members = open_bands(roots)
-    shingles = with_text(open_members.select("node").distinct()).mapInArrow(_shingles(shingle_size), "node long, shingle long")
-    shingles = shingles.join(open_members.select("node", "root").distinct(), "node")
-    holders = shingles.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    closed = holders.filter("low = high").select("shingle")
-    own = shingles.join(closed, "shingle").groupBy("node").agg(F.countDistinct("shingle").alias("own"))
-    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    open_members = open_members.join(own, "node", "left").withColumn("common", common).join(distinct.select("node", "bands"), "node")
-    # Even if all its common shingles were in one other text, that text would have to hold this share of them.
-    open_members = materialize(open_members.filter(100 * common >= percent * F.col("n_shingles")), "open-bands")
-    left, right = open_members.alias("l"), open_members.alias("r")
-    most = F.least("l.common", "r.common") * (100 + percent)
-    across = left.join(
-        right,
-        (F.col("l.band") == F.col("r.band"))
-        & (F.col("l.root") < F.col("r.root"))
-        & (most >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles")))
-        # A pair that shares several bands is taken in the first of them.
-        & (F.col("l.band") == F.element_at(F.array_intersect("l.bands", "r.bands"), 1)),
+    open_nodes = materialize(open_bands(roots).select("node", "root", "n_shingles").distinct(), "open-nodes")
+    shingles = with_text(open_nodes.select("node")).mapInArrow(_shingles(shingle_size), "node long, shingle long")
+    shingles = shingles.join(open_nodes, "node")
+    holders = shingles.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("holders"))
+    across = holders.filter("low <> high").select("shingle", "holders")
+    # From the rarest shingle to the most frequent: when two texts first meet in one, they share at most what is left from there.
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle")))
+    heads = shingles.join(across, "shingle").select("node", "root", "n_shingles", "shingle", left.alias("left"))
+    heads = materialize(heads.filter(100 * F.col("left") >= percent * F.col("n_shingles")), "rare-shingles")
+    # The smaller set of a pair has to share more of itself, so fewer of its shingles can be the first in common.
+    smaller = heads.filter((100 + percent) * F.col("left") >= 2 * percent * F.col("n_shingles")).alias("s")
+    pairs = smaller.join(
+        heads.alias("g"),
+        (F.col("s.shingle") == F.col("g.shingle"))
+        & (F.col("s.root") != F.col("g.root"))
+        & (F.struct("s.n_shingles", "s.node") < F.struct("g.n_shingles", "g.node"))
+        & (F.least("s.left", "g.left") * (100 + percent) >= percent * (F.col("s.n_shingles") + F.col("g.n_shingles"))),
     )
-    other = F.struct("r.node", "r.n_shingles").alias("other")
-    roots = merged(roots, across.select(F.col("l.node").alias("node"), F.col("l.n_shingles").alias("n_shingles"), other))
+    other = F.struct("g.node", "g.n_shingles").alias("other")
+    roots = merged(roots, pairs.select(F.col("s.node").alias("node"), F.col("s.n_shingles").alias("n_shingles"), other))
 
     grouped = (
         signed.select("id", "row_no", "text_hash", "n_shingles", "set_key")
