@@ -8,16 +8,17 @@ precedes it. What a state has not seen often enough is left to the next
 shorter suffix, rescaled so that all chances still sum to one; without any
 context, each word has its count plus one.
 
-Words, contexts and successors below ``LEAST_SHARE`` of all words are not part
-of the tree, so it has at most (DEPTH + 1) / LEAST_SHARE entries however large
-the corpus is, and can be sent to every task. The counts of all other words,
-which have no such bound, are joined to the texts.
+Every run of up to DEPTH + 1 words seen ``LEAST_COUNT`` times takes part, so the
+tree grows with the corpus. It is a table: the log chance of a text is a sum of
+one weight per run of words in it, and the runs of the texts are joined to their
+weights. Tasks hold only two things of bounded size: the weights of the most
+frequent runs, which would crowd the join, and a sieve that leaves out most runs
+without a weight. Neither changes a score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -28,36 +29,38 @@ from ..sources.store import materialize
 from .text import canonical_bytes, shingle_hashes
 
 DEPTH = 2
-LEAST_SHARE = 2e-6
-CONTEXT_SHARE = 1e-4  # least share of a word that contexts are made of
+LEAST_COUNT = 2  # times a run of words must occur to be told from chance
 DISCOUNT = 0.5  # taken off each successor's count for those not stored
+HELD_SHARE = 2e-6  # runs with this share of all words are held by every task: (DEPTH + 1) / HELD_SHARE at most
 CHUNK_BYTES = 2_000_000
-TALLY_SIZE = 2_000_000  # distinct codes a task counts before passing them on
+TALLY_SIZE = 2_000_000  # distinct runs a task counts before passing them on
+SIEVE_BITS = 27
 
-# Symbols: 0 is any word outside the tree, 1 the end of a text (and what stands before its first word).
-BITS = 20
-OTHER, END, FIRST_WORD = 0, 1, 2
+END = 0x1F3D5B79A2C4E6F1  # code of the end of a text, and of what stands before its first word
 
 
 class Tally:
-    """Counts of 64-bit codes, merged as they come in."""
+    """Counts of rows of 64-bit codes, merged as they come in; the first column tells rows apart."""
 
     def __init__(self) -> None:
-        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.parts: list[list[np.ndarray]] = []
 
-    def add(self, codes: np.ndarray) -> None:
-        self.parts.append(np.unique(codes, return_counts=True))
-        if sum(len(c) for c, _ in self.parts[1:]) > TALLY_SIZE:
+    def add(self, columns: list[np.ndarray]) -> None:
+        _, at, counts = np.unique(columns[0], return_index=True, return_counts=True)
+        self.parts.append([*(c[at] for c in columns), counts])
+        if sum(len(p[0]) for p in self.parts[1:]) > TALLY_SIZE:
             self.parts = [self.merged()]
 
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+    def merged(self) -> list[np.ndarray]:
+        """The columns and, last, the counts; empty when nothing was added."""
         if not self.parts:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
-        codes, counts = (np.concatenate(x) for x in zip(*self.parts, strict=True))
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
+            return []
+        columns = [np.concatenate(c) for c in zip(*self.parts, strict=True)]
+        order = np.argsort(columns[0])
+        codes = columns[0][order]
         first = np.flatnonzero(np.concatenate(([len(codes) > 0], codes[1:] != codes[:-1])))
-        return codes[first], np.add.reduceat(counts, first) if len(first) else counts
+        counts = np.add.reduceat(columns[-1][order], first) if len(first) else columns[-1]
+        return [*(c[order[first]] for c in columns[:-1]), counts]
 
 
 def word_chunks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,133 +76,127 @@ def word_chunks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
             lines, size = [], 0
 
 
-def counted(texts: DataFrame, codes_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """``(code, n)``: how often each code that ``codes_of`` draws from a chunk occurs in column ``text``."""
+def _turned(codes: np.ndarray, depth: int) -> np.ndarray:
+    """``codes`` with their bits rotated, by another distance for each depth."""
+    bits = codes.view(np.uint64)
+    return ((bits << np.uint64(11 * depth)) | (bits >> np.uint64(64 - 11 * depth))).view(np.int64)
+
+
+def _run_code(depth: int) -> Column:
+    """The code of a run, from those of its ``context`` (all but the last word) and ``shorter`` (all but the first)."""
+    turned = F.shiftleft("context", 11 * depth).bitwiseOR(F.shiftrightunsigned("context", 64 - 11 * depth))
+    return turned.bitwiseXOR(F.col("shorter"))
+
+
+def runs(words: np.ndarray, n_words: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """By depth, the code of the run of depth + 1 words that ends at each place; and the places' numbers in their texts.
+
+    Each text has an end mark at place 0 and another after its words. A run lies within its text
+    where the place is at least its depth.
+    """
+    sizes = n_words + 2
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    symbols = np.full(len(place), END, dtype=np.int64)
+    symbols[(place > 0) & (place <= np.repeat(n_words, sizes))] = words
+    by_depth = [symbols]
+    for depth in range(1, DEPTH + 1):
+        longer = by_depth[-1].copy()
+        longer[1:] ^= _turned(by_depth[-1][:-1], depth)
+        by_depth.append(longer)
+    return by_depth, place
+
+
+def counted(texts: DataFrame, names: list[str], rows_of: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """``names`` and ``n``: how often each row that ``rows_of`` draws from a chunk occurs in column ``text``.
+
+    ``rows_of`` returns a code that tells the rows apart, and the columns called ``names`` unless the code is the only one.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
 
         def flush() -> Iterator[pa.RecordBatch]:
-            codes, counts = tally.merged()
+            columns = tally.merged()[-len(names) - 1 :]
             tally.parts = []
-            for at in range(0, len(codes), 100_000):
-                part = slice(at, at + 100_000)
-                yield pa.RecordBatch.from_arrays([pa.array(codes[part]), pa.array(counts[part])], names=["code", "n"])
+            for at in range(0, len(columns[0]) if columns else 0, 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], names=[*names, "n"])
 
         for batch in batches:
             for chunk in word_chunks(batch.column("text").to_pylist()):
-                tally.add(codes_of(*chunk))
+                tally.add(rows_of(*chunk))
                 if len(tally.parts[0][0]) > TALLY_SIZE:
                     yield from flush()
         yield from flush()
 
-    return texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class Level:
-    """Retained contexts of one length, and their stored successors; both sorted."""
-
-    contexts: np.ndarray
-    onward: np.ndarray  # factor on a shorter suffix's chance of a word not stored here
-    pairs: np.ndarray  # context and successor
-    chances: np.ndarray
-
-
-def _find(sorted_codes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each code its place in ``sorted_codes``, and whether it is there."""
-    if not len(sorted_codes):
-        return np.zeros(len(codes), dtype=np.int64), np.zeros(len(codes), dtype=bool)
-    at = np.minimum(np.searchsorted(sorted_codes, codes), len(sorted_codes) - 1)
-    return at, sorted_codes[at] == codes
-
-
-@dataclass
-class SuffixTree:
-    """The tree's words by ascending hash, their chances without context, and a level per context length."""
-
-    words: np.ndarray
-    single: np.ndarray  # by symbol; 1 for words outside the tree, whose own chance is joined later
-    leads: np.ndarray  # by symbol: whether contexts may hold it
-    levels: list[Level] = field(default_factory=list)
-
-    def codes(self, words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        """A code for each word and end mark in order: its symbol and the DEPTH symbols before it."""
-        at, known = _find(self.words, words)
-        ends = np.cumsum(n_words + 1) - 1
-        symbols = np.full(len(words) + len(n_words), END, dtype=np.int64)
-        inside = np.ones(len(symbols), dtype=bool)
-        inside[ends] = False
-        symbols[inside] = np.where(known, at + FIRST_WORD, OTHER)
-        codes, starts = symbols.copy(), ends - n_words
-        unbroken = np.ones(len(symbols), dtype=bool)
-        for back in range(1, DEPTH + 1):
-            before = np.concatenate((np.full(back, END), symbols[:-back])) if len(symbols) > back else np.full(len(symbols), END)
-            # Nothing of the previous text is seen: before a text stand end marks only.
-            for k in range(back):
-                own = starts[n_words >= k] + k
-                before[own] = END
-            # A context ends at the first word, looking back, that none may hold.
-            unbroken &= self.leads[before]
-            codes |= np.where(unbroken, before, OTHER) << (BITS * back)
-        return codes
-
-    def log10(self, codes: np.ndarray) -> np.ndarray:
-        """The log10 chance of each code's last word after the others; without its own chance for words outside the tree."""
-        last = codes & ((1 << BITS) - 1)
-        chance = self.single[last]
-        for depth, level in enumerate(self.levels, start=1):
-            pair = codes & ((1 << BITS * (depth + 1)) - 1)
-            at, retained = _find(level.contexts, pair >> BITS)
-            to, stored = _find(level.pairs, pair)
-            if len(level.contexts):
-                chance = np.where(retained, chance * level.onward[at], chance)
-                chance = np.where(stored, level.chances[to], chance)
-        return np.log10(chance)
-
-
-def grow(tree: SuffixTree, counts: DataFrame, total: int) -> None:
-    """Adds the levels of ``tree`` from the ``(code, n)`` counts of its codes."""
-    least = LEAST_SHARE * total
-    depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
-
-    def low_bits(words: int) -> Column:
-        """Of ``code``, the last ``depth`` words and ``words`` more."""
-        masks = F.array(*[F.lit((1 << BITS * (d + words)) - 1).cast("long") for d in range(DEPTH + 1)])
-        return F.element_at(masks, F.col("depth") + 1)
-
-    pairs = (
-        counts.select("code", "n", depth)
-        .groupBy("depth", F.col("code").bitwiseAND(low_bits(1)).alias("pair"))
-        .agg(F.sum("n").alias("n"))
-        .withColumn("context", F.shiftright("pair", BITS))
-    )
-    pairs = materialize(pairs, "successors")
-    contexts = pairs.groupBy("depth", "context").agg(F.sum("n").alias("all")).filter(F.col("all") >= least)
-    shares = pairs.join(contexts, ["depth", "context"]).withColumn("share", F.col("n") / F.col("all"))
-    shares = materialize(shares.filter((F.col("n") >= least) | (F.col("depth") < DEPTH)), "shares")
-    shorter = shares.select((F.col("depth") + 1).alias("depth"), F.col("pair").alias("shorter"), F.col("share").alias("expected"))
-    last = F.col("pair").bitwiseAND((1 << BITS) - 1)
-    oldest = F.expr(f"shiftright(context, {BITS} * (depth - 1))")
-    stored = shares.filter((F.col("depth") > 0) & (F.col("n") >= least) & (last != OTHER))
-    stored = stored.filter((oldest != OTHER) & (F.col("context").bitwiseAND((1 << BITS) - 1) != OTHER))
-    # Likelihood gained over the shorter suffix, all other successors taken together, against a price per successor.
-    own, expected = F.sum("share"), F.sum("expected")
-    left, left_expected = F.greatest(1 - own, F.lit(1e-9)), F.greatest(1 - expected, F.lit(1e-9))
-    gain = F.sum(F.col("n") * F.log(F.col("share") / F.col("expected"))) + F.first("all") * left * F.log(left / left_expected)
-    tested = stored.withColumn("shorter", F.col("pair").bitwiseAND(low_bits(0))).join(shorter, ["depth", "shorter"])
-    kept = tested.groupBy("depth", "context").agg(gain.alias("gain"), F.count("*").alias("kinds")).filter("gain > kinds")
-    table = stored.join(kept, ["depth", "context"]).select("depth", "context", "pair", "n", "all").toPandas()
-    for d in range(1, DEPTH + 1):
-        own_rows = table[table["depth"] == d].sort_values("pair")
-        pair, context = own_rows["pair"].to_numpy(np.int64), own_rows["context"].to_numpy(np.int64)
-        chances = (own_rows["n"].to_numpy(float) - DISCOUNT) / own_rows["all"].to_numpy(float)
-        known, start = np.unique(context, return_index=True)
-        onward = np.empty(0)
-        if len(known):
-            by_shorter = 10 ** tree.log10(pair & ((1 << BITS * d) - 1))
-            onward = (1 - np.add.reduceat(chances, start)) / np.maximum(1 - np.add.reduceat(by_shorter, start), 1e-9)
-        tree.levels.append(Level(known, onward, pair, chances))
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return texts.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+
+
+def sieve(codes: DataFrame) -> np.ndarray:
+    """A bit for each value of the last SIEVE_BITS bits of column ``code``, set where a code has it."""
+    block = F.shiftright(F.col("code").bitwiseAND((1 << SIEVE_BITS) - 1), 6).alias("block")
+    found = codes.groupBy(block).agg(F.expr("bit_or(shiftleft(1L, cast(code & 63 as int)))").alias("bits")).toPandas()
+    bits = np.zeros(1 << (SIEVE_BITS - 6), dtype=np.int64)
+    bits[found["block"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return bits
+
+
+def passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """False only for codes that the sieve was not made from."""
+    return (bits[(codes & ((1 << SIEVE_BITS) - 1)) >> 6] >> (codes & 63)) & 1 == 1
+
+
+def _longer_runs(texts: DataFrame, below: DataFrame, depth: int) -> DataFrame:
+    """``(context, shorter, n)`` of the runs of depth + 1 words seen LEAST_COUNT times; ``below`` has those one word shorter."""
+    bits = texts.sparkSession.sparkContext.broadcast(sieve(below))
+
+    def rows(words: np.ndarray, n_words: np.ndarray) -> list[np.ndarray]:
+        # A run is no more frequent than the shorter ones in it.
+        by_depth, place = runs(words, n_words)
+        frequent = passes(bits.value, by_depth[depth - 1])
+        ends = np.flatnonzero((place >= depth) & frequent & np.concatenate(([False], frequent[:-1])))
+        return [by_depth[depth][ends], by_depth[depth - 1][ends - 1], by_depth[depth - 1][ends]]
+
+    return counted(texts, ["context", "shorter"], rows).filter(F.col("n") >= LEAST_COUNT)
+
+
+def grow(texts: DataFrame, words: DataFrame, total: int, scale: int) -> DataFrame:
+    """``(code, n, weight)``: what each run of words adds to the log10 chance of a text that holds it, beside its single words.
+
+    ``words`` has the count ``n`` of each ``code``, the end mark's included.
+    """
+    n = F.col("n")
+    below = words.filter(n >= LEAST_COUNT).select("code", "n", (n / total).alias("share"), ((n + 1) / scale).alias("chance"))
+    weights = []
+    for depth in range(1, DEPTH + 1):
+        contexts = below.select(F.col("code").alias("context"), F.col("n").alias("all"))
+        shorter = below.select(F.col("code").alias("shorter"), F.col("share").alias("expected"), F.col("chance").alias("otherwise"))
+        stored = _longer_runs(texts, below, depth).join(shorter, "shorter").join(contexts, "context")
+        stored = stored.withColumn("share", n / F.col("all")).withColumn("own", (n - DISCOUNT) / F.col("all"))
+        stored = materialize(stored, "successors")
+        # Likelihood gained over the shorter suffix, all other successors taken together, against a price per successor.
+        left, left_expected = (F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("share", "expected"))
+        gain = F.sum(n * F.log(F.col("share") / F.col("expected"))) + F.first("all") * left * F.log(left / left_expected)
+        onward = (1 - F.sum("own")) / F.greatest(1 - F.sum("otherwise"), F.lit(1e-9))
+        retained = stored.groupBy("context").agg(
+            gain.alias("gain"), F.count("*").alias("kinds"), onward.alias("onward"), F.first("all").alias("n")
+        )
+        retained = materialize(retained.filter("gain > kinds").select("context", "onward", "n"), "contexts")
+        level = stored.join(retained.select("context", "onward"), "context", "left").select(
+            _run_code(depth).alias("code"),
+            "n",
+            "share",
+            F.when(F.col("onward").isNull(), F.col("otherwise")).otherwise(F.col("own")).alias("chance"),
+            F.log10(F.col("own") / (F.col("onward") * F.col("otherwise"))).alias("weight"),
+        )
+        below = materialize(level, "runs")
+        # A word after a retained context passes through it once; being stored there replaces the shorter suffix's chance.
+        weights.append(retained.select(F.col("context").alias("code"), "n", F.log10("onward").alias("weight")))
+        weights.append(below.filter("weight is not null").select("code", "n", "weight"))
+    every = weights[0]
+    for part in weights[1:]:
+        every = every.unionByName(part)
+    return every
 
 
 def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -219,64 +216,75 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
         F.col(text_column).cast("string").alias("text"),
     )
     learnt = source.filter("training")
-    words = materialize(counted(learnt, lambda words, _: words), "word-counts")
     n_texts = learnt.count()
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = n_words + n_texts
-    scale = total + distinct + int(n_texts > 0) + 1
-    frequent = words.filter(F.col("n") >= LEAST_SHARE * total).toPandas().sort_values("code")
-    counts = np.concatenate(([scale - 1, n_texts], frequent["n"].to_numpy(float)))
-    leads = counts >= CONTEXT_SHARE * total
-    leads[[OTHER, END]] = False, True
-    tree = SuffixTree(frequent["code"].to_numpy(np.int64), (counts + 1) / scale, leads)
-    grow(tree, materialize(counted(learnt, tree.codes), "context-counts"), total)
-    model = spark.sparkContext.broadcast(tree)
+    ends = spark.range(1).select(F.lit(END).alias("code"), F.lit(n_texts).cast("long").alias("n")).filter("n > 0")
+    words = materialize(counted(learnt, ["code"], lambda words, _: [words]).unionByName(ends), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    scale = total + distinct + 1
+    by_word = F.log10(F.col("n") + 1)
+    single = words.select("code", "n", by_word.alias("by_word"), by_word.alias("by_tree"), F.lit(1).alias("known"))
+    longer = grow(learnt, words, max(total, 1), scale)
+    longer = longer.select("code", "n", F.lit(0.0).alias("by_word"), F.col("weight").alias("by_tree"), F.lit(0).alias("known"))
+    sums = [F.sum(c).alias(c) for c in ("by_word", "by_tree", "known")]
+    weights = materialize(single.unionByName(longer).groupBy("code").agg(F.max("n").alias("n"), *sums), "weights")
+    often = F.col("n") >= HELD_SHARE * total
+    held = weights.filter(often).toPandas().sort_values("code")
+    # The last row is for runs that are not held.
+    table = np.vstack((held[["by_word", "by_tree", "known"]].to_numpy(float), np.zeros((1, 3))))
+    seldom = weights.filter(~often)
+    model = spark.sparkContext.broadcast((held["code"].to_numpy(np.int64), table, sieve(seldom.filter("known = 0"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = model.value
-        single = np.log10(tree.single)
+        held_codes, table, bits = model.value
         for batch in batches:
-            columns: list[list] = [[], [], [], []]
-            rare_words: list[np.ndarray] = []
+            done = 0
             for words, n_words in word_chunks(batch.column("text").to_pylist()):
-                codes = tree.codes(words, n_words)
-                starts = np.cumsum(n_words + 1) - n_words - 1
-                different, where = np.unique(codes, return_inverse=True)
-                last = codes & ((1 << BITS) - 1)
-                rare = last == OTHER
-                columns[0].append(np.add.reduceat(tree.log10(different)[where], starts))
-                columns[1].append(np.add.reduceat(single[last], starts))
-                columns[2].append(n_words)
-                columns[3].append(n_rare := np.add.reduceat(rare.astype(np.int64), starts))
-                inside = np.ones(len(codes), dtype=bool)
-                inside[starts + n_words] = False
-                rare_words += np.split(words[rare[inside]], np.cumsum(n_rare)[:-1])
-            if batch.num_rows:
+                by_depth, place = runs(words, n_words)
+                text_no = np.repeat(np.arange(len(n_words)), n_words + 2)
+                sums, others, owners = np.zeros((3, len(n_words))), [], []
+                for depth, codes in enumerate(by_depth):
+                    inside = place >= max(depth, 1)
+                    codes, owner = codes[inside], text_no[inside]
+                    at = np.searchsorted(held_codes, codes)
+                    at[at == len(held_codes)] = 0
+                    is_held = held_codes[at] == codes if len(held_codes) else np.zeros(len(codes), dtype=bool)
+                    at[~is_held] = len(table) - 1
+                    sums += [np.bincount(owner, column[at], len(n_words)) for column in table.T]
+                    joined = ~is_held & (passes(bits, codes) if depth else True)
+                    others.append(codes[joined])
+                    owners.append(owner[joined])
+                owner = np.concatenate(owners)
+                offsets = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(n_words)))))
+                others = np.concatenate(others)[np.argsort(owner, kind="stable")]
+                rows = batch.slice(done, len(n_words))
+                done += len(n_words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c) for c in ("id", "training", "row_no")]
-                    + [pa.array(np.concatenate(c)) for c in columns]
-                    + [pa.array(rare_words, pa.list_(pa.int64()))],
-                    names=["id", "training", "row_no", "by_tree", "by_word", "n_words", "n_rare", "rare"],
+                    [rows.column(c) for c in ("id", "training", "row_no")]
+                    + [pa.array(n_words + 1), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(others))],
+                    names=["id", "training", "row_no", "n_tokens", "by_word", "by_tree", "known", "others"],
                 )
 
     kind = source.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, training boolean, row_no long, by_tree double, by_word double, n_words long, n_rare long, rare array<long>"
+    schema = f"id {kind}, training boolean, row_no long, n_tokens long, by_word double, by_tree double, known double, others array<long>"
     scored = materialize(source.withColumn("row_no", F.monotonically_increasing_id()).mapInArrow(score, schema), "scores")
-    rare = (
-        scored.select("row_no", F.explode("rare").alias("code"))
-        .join(words, "code")
+    others = (
+        scored.select("row_no", F.explode("others").alias("code"))
+        .join(seldom.drop("n"), "code")
         .groupBy("row_no")
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("logs"), F.count("*").alias("n_seen"))
+        .agg(*[F.sum(c).alias(f"more_{c}") for c in ("by_word", "by_tree", "known")])
     )
-    # Words outside the tree: log10 of their count plus one, over the scale.
-    of_rare = F.coalesce("logs", F.lit(0.0)) - F.col("n_rare") * float(np.log10(scale))
-    end_known = int(n_texts > 0)
-    return scored.join(rare, "row_no", "left").select(
+
+    def whole(name: str) -> Column:
+        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0))
+
+    # Single words weigh log10 of their count plus one; each is over the scale.
+    over = F.col("n_tokens") * float(np.log10(scale))
+    return scored.join(others, "row_no", "left").select(
         F.col("id").alias(id_column),
         "training",
-        (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_words") - F.col("n_rare") + F.coalesce("n_seen", F.lit(0)) + end_known).alias("n_known"),
+        "n_tokens",
+        whole("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("by_word") + of_rare).alias("word_score"),
-        (F.col("by_tree") + of_rare).alias("score"),
+        (whole("by_word") - over).alias("word_score"),
+        (whole("by_tree") - over).alias("score"),
     )
