@@ -52,7 +52,7 @@ FORMATS = [
     ),
     # A value mixes cases and digits, as words and plain numbers do not.
     Format(
-        "value", SECRET, r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{32,}={0,2}", 0, 0, False
+        "value", SECRET, r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[a-z0-9+/_-]{0,40}[A-Z])(?=[A-Z0-9+/_-]{0,40}[a-z])[A-Za-z0-9+/_-]{32,}={0,2}", 0, 0, False
     ),
     Format("endpoint", ENDPOINT, r"""(?:https?|postgres|postgresql|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+""", 0, 0, False),
 ]
