@@ -10,7 +10,7 @@ same in any order.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -103,20 +103,25 @@ def order_rules(sample: DataFrame, rules: list[Rule], statistic: Callable[[str],
 
 
 def judge(
-    documents: DataFrame, rules: list[Rule] | None = None, text_column: str | None = "text", reason_column: str = "failed_rule"
+    documents: DataFrame,
+    rules: list[Rule] | None = None,
+    text_column: str | None = "text",
+    reason_column: str = "failed_rule",
+    measured: Collection[str] = (),
 ) -> DataFrame:
     """``documents`` with the name of a rule each row fails, or null for rows to keep.
 
-    Statistics that ``documents`` already has as columns (see ``with_statistics``)
-    are taken from there; the others are computed only as far as the cascade
-    gets. With all of them present there need be no text column. Null and empty texts have no words. Repeated rows are judged alike, and
-    an empty table stays empty. An existing ``reason_column`` is replaced.
+    Statistics named in ``measured`` are taken from the columns of that name (see
+    ``with_statistics``); the others are computed from the text, only as far as the
+    cascade gets, whatever other columns are called. With all of them measured there
+    need be no text column. Null and empty texts have no words. Repeated rows are
+    judged alike, and an empty table stays empty. An existing ``reason_column`` is replaced.
     """
     words = free_name(documents, "words")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")) if text_column else F.lit("")
 
     def statistic(name: str) -> Column:
-        return F.col(name) if name in documents.columns else STATISTICS[name](text, F.col(words))
+        return F.col(name) if name in measured else STATISTICS[name](text, F.col(words))
 
     share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
     sample = materialize(documents.sample(share, seed=1), "rule-sample").withColumn(words, split_words(text))

@@ -132,7 +132,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of each document and whether it passes the quality rules."""
     documents = read_table(spark, root, "documents").select("doc_id", "text")
     measured = materialize(quality_rules.with_statistics(documents).drop("text"), "text-statistics")
-    judged = quality_rules.judge(measured, text_column=None)
+    judged = quality_rules.judge(measured, text_column=None, measured=quality_rules.STATISTICS)
     few, repeated = (rule.fails(F.col) for rule in quality_rules.RULES[:2])
     return judged.select(*measured.columns, (few | repeated).alias("base_failed"), F.col("failed_rule").isNull().alias("kept"))
 
