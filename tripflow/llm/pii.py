@@ -8,13 +8,15 @@ judge each proposal by its format and its context, and those whose calibrated
 probability reaches ``threshold`` are added.
 
 The trees are fitted on a bounded sample of documents. Its strict spans,
-rewritten loosely in their own context, are the positive examples; proposals
-that are no strict span, and strict spans with digits changed so that their
-check fails, are the negative ones.
+rewritten loosely in their own context, are the positive examples. Strict spans
+rewritten as other numbers, and proposals that cannot be what they are proposed
+as, are the negative ones. Other proposals may be real personal data and teach
+nothing. Invented texts are added, so that a sample with few strict spans will do.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -27,6 +29,7 @@ from .boosting import BoostedTrees, fit
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 4_000  # documents the classifier is fitted on, at most
+INVENTED_TEXTS = 100  # of each kind, added to the sample
 THRESHOLD = 0.95
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -147,14 +150,41 @@ def _rewritten(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
         yield put(digits[:-1] + str((int(digits[-1]) + 1) % 10), 0)
     elif kind == 3:
         yield put(value[1:], 1)
-        yield put(NOT_DIGIT.sub("", value), 0)
+        digits = NOT_DIGIT.sub("", value)
+        yield put(digits, 0)
+        # The same digits as amounts, and as a date with an hour.
+        yield put(" ".join(f"{digits[i : i + 2]}.{digits[i + 2 : i + 4]}" for i in (0, 2, 4)), 0)
+        yield put(f"20{digits[:2]}-0{int(digits[2]) % 9 + 1}-1{digits[3]} {digits[4:6]}", 0)
+
+
+def _harmless(text: str, span: Span, strict: list[Span]) -> bool:
+    """Whether a proposal cannot be personal data of its kind: part of a word or an IP address, or a card number whose check fails."""
+    start, kind, end = span
+    if kind == 3 and any(s[1] == 1 and s[0] < end and start < s[2] for s in strict):
+        return True
+    if _covered(span, strict):
+        return False
+    in_word = any(c.isalnum() for c in text[max(0, start - 1) : start] + text[end : end + 1])
+    return in_word or (kind == 2 and not luhn(NOT_DIGIT.sub("", text[start:end])))
+
+
+def _invented_texts() -> Iterator[str]:
+    """Texts with strict spans of every kind; no address or number in them is real."""
+    rng = random.Random(1)
+    leads = ["", "see ", "and then ", "call me: ", "phone ", "card: ", "write to "]
+    for i in range(INVENTED_TEXTS):
+        area, line = rng.randint(200, 999), rng.randint(1000, 9999)
+        digits = f"4{rng.randrange(10**14):014}"
+        card = next(digits + c for c in "0123456789" if luhn(digits + c))
+        for value in (f"+1 ({area}) 555-{line}", f"+{rng.randint(20, 99)} {area} 555 {line}", card, f"person{i}@mail.example.com"):
+            yield f"{rng.choice(leads)}{value} soon"
 
 
 def examples(text: str) -> list[tuple[list[float], int]]:
     """Labelled proposals from one document."""
     strict = strict_spans(text)
     out = [(features(context, span), label) for s in strict for context, span, label in _rewritten(text, s)]
-    return out + [(features(text, p), 0) for p in proposals(text) if not _covered(p, strict)]
+    return out + [(features(text, p), 0) for p in proposals(text) if _harmless(text, p, strict)]
 
 
 def _covered(span: Span, strict: list[Span]) -> bool:
@@ -182,10 +212,7 @@ def find_spans(text: str, model: BoostedTrees | None, threshold: float) -> tuple
 
 
 def fit_model(documents: DataFrame, text_column: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> BoostedTrees | None:
-    """The classifier for loose spans, from a sample of ``documents`` drawn by a hash of the text.
-
-    None (strict spans only) when the sample has too few examples of either label.
-    """
+    """The classifier for loose spans, from invented texts and a sample of ``documents`` drawn by a hash of the text."""
     every = max(1, documents.count() // sample_documents)
     text = F.col(text_column).cast("string")
     sample = documents.filter(F.pmod(F.xxhash64(text), F.lit(every)) == 0).select(text.alias("text")).limit(sample_documents)
@@ -198,9 +225,8 @@ def fit_model(documents: DataFrame, text_column: str = "text", sample_documents:
                 names=["x", "y"],
             )
 
-    rows = sorted((r.x, r.y) for r in sample.mapInArrow(label, "x array<double>, y int").collect())
-    if not rows:
-        return None
+    rows = [(r.x, r.y) for r in sample.mapInArrow(label, "x array<double>, y int").collect()]
+    rows = sorted(rows + [e for text in _invented_texts() for e in examples(text)])
     return fit(np.array([x for x, _ in rows]), np.array([y for _, y in rows], dtype=float))
 
 
