@@ -7,7 +7,7 @@ does. Only the rarest words of each window are looked up:
 2. take the two rarest words of each window, and store where these words stand
    in the documents: their postings;
 3. shift each posting by the word's place in the item. Where the shifted lists
-   of both words meet, the window may start;
+   of both words come within reach of one shift, the window may start;
 4. compare the words there. Equal ones are exact matches; a window whose words
    all stand within a few words of their places is a proximity match.
 
@@ -70,19 +70,33 @@ def _lookups(texts: DataFrame, benchmark: DataFrame, item_column: str, text_colu
 
 
 def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Per text key, the items that may occur and the shift from places in the item to places in the text."""
+    """Per text key, the items that may occur and the shifts from places in the item to places in the text.
+
+    A shift counts when both rarest words of a window stand within SLOP of their places by it.
+    """
     wanted = items.select("item", "item_words", F.explode(F.array_distinct(F.flatten("windows"))).alias("at"))
     wanted = materialize(wanted.select("item", "at", F.get("item_words", F.col("at")).alias("word")), "wanted-words")
     postings = texts.select("key", F.posexplode("words").alias("place", "word")).join(wanted.select("word").distinct(), "word", "left_semi")
     postings = materialize(postings, "postings")
+    shift = F.col("place") - F.col("at")
+    # Words moved by SLOP in opposite directions are 2 * SLOP apart: they share a stretch of shifts or are in neighbouring ones.
+    stretch = F.floor(shift / (2 * SLOP))
     met = (
         postings.join(wanted, "word")
-        .groupBy("key", "item", (F.col("place") - F.col("at")).alias("shift"))
-        .agg(F.collect_set("at").alias("met"))
+        .select("key", "item", F.explode(F.array(stretch, stretch + 1)).alias("stretch"), F.struct("at", shift.alias("shift")).alias("word"))
+        .groupBy("key", "item", "stretch")
+        .agg(F.collect_set("word").alias("met"))
         .join(items, "item")
-        .filter(F.exists("windows", lambda w: F.size(F.array_except(w, F.col("met"))) == 0))
+        .filter(F.exists("windows", lambda w: F.size(F.array_except(w, F.col("met.at"))) == 0))
     )
-    return met.groupBy("key").agg(F.collect_list(F.struct("item_id", "item_words", "width", "shift")).alias("candidates"))
+
+    def reached(s: Column) -> Column:
+        near = F.transform(F.filter("met", lambda m: F.abs(m["shift"] - s) <= SLOP), lambda m: m["at"])
+        return let(near, lambda at: F.exists("windows", lambda w: F.size(F.array_except(w, at)) == 0))
+
+    around = F.flatten(F.transform("met", lambda m: F.sequence(m["shift"] - SLOP, m["shift"] + SLOP)))
+    met = met.withColumn("shifts", F.filter(F.array_distinct(around), reached)).filter(F.size("shifts") > 0)
+    return met.groupBy("key").agg(F.collect_list(F.struct("item_id", "item_words", "width", "shifts")).alias("candidates"))
 
 
 def _matches(words: Column, candidates: Column) -> Column:
@@ -94,16 +108,21 @@ def _matches(words: Column, candidates: Column) -> Column:
         def window(s: Column) -> Column:
             return F.slice(c["item_words"], s + 1, c["width"])
 
-        def here(s: Column, slack: int) -> Column:
-            first = F.greatest(c["shift"] + s + 1 - slack, F.lit(1))
+        def here(shift: Column, s: Column, slack: int) -> Column:
+            first = F.greatest(shift + s + 1 - slack, F.lit(1))
             return F.slice(words, first, c["width"] + 2 * slack)
 
-        exact = F.filter(starts, lambda s: (c["shift"] + s >= 0) & (here(s, 0) == window(s)))
-        near = F.exists(starts, lambda s: F.size(F.array_except(window(s), here(s, SLOP))) == 0)
+        def exact(shift: Column) -> Column:
+            found = F.filter(starts, lambda s: (shift + s >= 0) & (here(shift, s, 0) == window(s)))
+            return F.transform(found, lambda s: F.struct((shift + s).alias("start"), (shift + s + c["width"]).alias("end")))
+
+        def near(shift: Column) -> Column:
+            return F.exists(starts, lambda s: F.size(F.array_except(window(s), here(shift, s, SLOP))) == 0)
+
         return F.struct(
             c["item_id"].alias("item_id"),
-            F.transform(exact, lambda s: F.struct((c["shift"] + s).alias("start"), (c["shift"] + s + c["width"]).alias("end"))).alias("spans"),
-            near.alias("near"),
+            F.flatten(F.transform(c["shifts"], exact)).alias("spans"),
+            F.exists(c["shifts"], near).alias("near"),
         )
 
     return F.transform(candidates, compare)
