@@ -47,12 +47,12 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed, by fixed rules and by what its host has served so far.
 
-    A page counts as bad when its markup holds more runs of symbols than paragraphs of text.
+    A page counts as bad when it shows a document labelled toxic or of no quality.
     """
     pages = read_table(spark, root, "pages")
-    html = F.coalesce("html", F.lit(""))
-    runs = sum((F.length(html) - F.length(F.replace(html, F.lit(mark), F.lit(mark[1:])))) for mark in ("***", "###", "$$$", "%%%"))
-    labelled = pages.select(url_reputation.host_of(F.col("url")).alias("host"), (runs * 50 > F.length(html)).alias("is_bad"))
+    labels = read_table(spark, root, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("is_bad"))
+    documents = read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+    labelled = url_reputation.labelled_pages(pages, documents)
     judged = url_reputation.judge_urls(pages.select("page_id", "url"), labelled, URL_ALLOW, URL_BLOCK)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share")
 

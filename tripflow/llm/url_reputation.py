@@ -5,7 +5,7 @@ them, so a host's share is shrunk towards its registered domain's, that towards
 its suffix's, and that towards the share of all pages. Each level is a beta
 prior for the next; its strength is fitted to how much the shares at that level
 differ (empirical Bayes). A host is blocked when even the lower bound of its
-posterior share of bad pages is high, so a host is never blocked for a page or two.
+posterior share of bad pages is high next to that of all pages, so a host is never blocked for a page or two.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
-from .text import lower_ascii
+from .contamination import alphanumeric_words
+from .text import let, lower_ascii
 
-HIGHEST_SHARE = 0.5  # of bad pages, at the lower bound, that an allowed host may have
+HIGHEST_RATIO = 4.0  # of an allowed host's odds of a bad page, at the lower bound, to those of all pages
+OPENING_WORDS, OPENING_CHARS = 8, 400  # of a text, by which pages showing it are known
 BOUND_WIDTH = 2.0  # standard deviations from the posterior mean to the bound
 
 
@@ -43,6 +45,26 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
+def _opening(text: Column) -> Column:
+    """A hash of the first OPENING_WORDS words of a text; null when it has fewer."""
+    words = F.slice(alphanumeric_words(F.substring(text, 1, OPENING_CHARS)), 1, OPENING_WORDS)
+    return let(words, lambda w: F.when(F.size(w) == OPENING_WORDS, F.xxhash64(w)))
+
+
+def labelled_pages(pages: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(host, is_bad)`` of each of ``pages`` (``url``, ``html``) with a paragraph that opens like one of ``documents`` (``text``, ``is_bad``).
+
+    A page is bad when any of its paragraphs opens like documents that are mostly bad. Documents without a label are ignored.
+    """
+    known = documents.filter("is_bad is not null").select(_opening(F.col("text")).alias("opening"), "is_bad")
+    known = known.filter("opening is not null").groupBy("opening").agg((F.avg(F.col("is_bad").cast("int")) > 0.5).alias("is_bad"))
+    paragraphs = F.slice(F.split(F.coalesce("html", F.lit("")), "(?i)<p(?=[ >])[^>]*>"), 2, 1_000_000)
+    openings = F.transform(paragraphs, lambda p: _opening(F.regexp_replace(F.substring(p, 1, 2 * OPENING_CHARS), "<[^>]*>|&[#a-zA-Z0-9]+;", " ")))
+    shown = pages.select(F.monotonically_increasing_id().alias("page"), host_of(F.col("url")).alias("host"), openings.alias("openings"))
+    shown = materialize(shown, "page-openings").select("page", "host", F.explode(F.array_distinct("openings")).alias("opening"))
+    return shown.join(known, "opening").groupBy("page", "host").agg(F.max("is_bad").alias("is_bad")).drop("page")
+
+
 def _shrunk(groups: DataFrame) -> DataFrame:
     """``groups`` with ``weight`` and ``weighted_bad``: the pages behind their posterior share, the prior's included.
 
@@ -76,9 +98,9 @@ def _with_prior(groups: DataFrame, parents: DataFrame, name: str) -> DataFrame:
 
 
 def host_reputation(labelled: DataFrame) -> DataFrame:
-    """``(host, pages, bad, mean, lower)`` for every host of ``labelled`` (columns ``host`` and ``is_bad``).
+    """``(host, pages, bad, mean, lower, overall)`` for every host of ``labelled`` (columns ``host`` and ``is_bad``).
 
-    ``mean`` is the posterior share of bad pages and ``lower`` its lower bound.
+    ``mean`` is the posterior share of bad pages, ``lower`` its lower bound and ``overall`` the share of all pages.
     Rows with a null in either column are ignored; an empty host is a host like any other.
     """
     parts = F.split("host", "\\.")
@@ -100,7 +122,7 @@ def host_reputation(labelled: DataFrame) -> DataFrame:
     known = _shrunk(_with_prior(hosts.drop("suffix"), domains, "domain"))
     known = known.withColumn("mean", F.col("weighted_bad") / F.col("weight"))
     deviation = F.sqrt(F.greatest(F.col("mean") * (1 - F.col("mean")), F.lit(0.0)) / (F.col("weight") + 1))
-    return known.select("host", "pages", "bad", "mean", (F.col("mean") - BOUND_WIDTH * deviation).alias("lower"))
+    return known.select("host", "pages", "bad", "mean", (F.col("mean") - BOUND_WIDTH * deviation).alias("lower"), F.lit(overall).alias("overall"))
 
 
 def judge_urls(
@@ -109,13 +131,15 @@ def judge_urls(
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``bad_share``, its host's posterior mean.
 
     The longest matching rule decides; without one, a host is blocked when its
-    lower bound exceeds HIGHEST_SHARE, and hosts without labelled pages are allowed.
+    lower bound exceeds the share of all pages by HIGHEST_RATIO in odds, and hosts without labelled pages are allowed.
     Null urls and urls without ``://`` have an empty host and path. Columns of ``pages`` with
     one of these names are replaced; every row stays.
     """
     judged = pages.withColumn("host", host_of(F.col(url_column))).withColumn("path", path_of(F.col(url_column)))
-    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block])).drop("bad_share", "lower_share")
-    reputation = materialize(host_reputation(labelled).select("host", F.col("mean").alias("bad_share"), F.col("lower").alias("lower_share")), "reputation")
+    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block])).drop("bad_share", "is_high")
+    lower, overall = F.col("lower"), F.col("overall")
+    is_high = lower * (1 - overall) > HIGHEST_RATIO * overall * (1 - lower)
+    reputation = materialize(host_reputation(labelled).select("host", F.col("mean").alias("bad_share"), is_high.alias("is_high")), "reputation")
     by_rule = F.when(F.col("rule").isin(block), "block").when(F.col("rule").isNotNull(), "allow")
-    by_host = F.when(F.col("lower_share") > HIGHEST_SHARE, "block").otherwise("allow")
-    return judged.join(reputation, "host", "left").withColumn("verdict", F.coalesce(by_rule, by_host)).drop("lower_share")
+    by_host = F.when(F.col("is_high"), "block").otherwise("allow")
+    return judged.join(reputation, "host", "left").withColumn("verdict", F.coalesce(by_rule, by_host)).drop("is_high")
