@@ -135,7 +135,7 @@ def counted(texts: DataFrame, names: list[str], rows_of: Callable[[np.ndarray, n
 def sieve(codes: DataFrame) -> np.ndarray:
     """A bit for each value of the last SIEVE_BITS bits of column ``code``, set where a code has it."""
     block = F.shiftright(F.col("code").bitwiseAND((1 << SIEVE_BITS) - 1), 6).alias("block")
-    found = codes.groupBy(block).agg(F.expr("bit_or(shiftleft(1L, cast(code & 63 as int)))").alias("bits")).toPandas()
+    found = codes.groupBy(block).agg(F.expr("bit_or(shiftleft(1L, cast(code & 63 as int)))").alias("bits")).toArrow().to_pandas()
     bits = np.zeros(1 << (SIEVE_BITS - 6), dtype=np.int64)
     bits[found["block"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     return bits
@@ -228,7 +228,7 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     sums = [F.sum(c).alias(c) for c in ("by_word", "by_tree", "known")]
     weights = materialize(single.unionByName(longer).groupBy("code").agg(F.max("n").alias("n"), *sums), "weights")
     often = F.col("n") >= HELD_SHARE * total
-    held = weights.filter(often).toPandas().sort_values("code")
+    held = weights.filter(often).toArrow().to_pandas().sort_values("code")
     # The last row is for runs that are not held.
     table = np.vstack((held[["by_word", "by_tree", "known"]].to_numpy(float), np.zeros((1, 3))))
     seldom = weights.filter(~often)
