@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import materialize
 from ..sources.tables import read_table
-from . import bpe, contamination, near_duplicates, pii, quality_rules, secrets, sharding, suffix_tree, url_reputation, warc
+from . import bpe, collocations, contamination, near_duplicates, pii, quality_rules, secrets, sharding, suffix_tree, url_reputation, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 SHARDS = 8
@@ -150,3 +150,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
         F.col("word_score").alias("base_score"),
         "score",
     )
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's first 2,000 phrases whose words belong together."""
+    return collocations.mine_collocations(read_table(spark, root, "documents"))

@@ -72,6 +72,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end; equal bytes hash alike wherever they stand."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
+
+
 def shingle_hashes(words: bytes, size: int) -> np.ndarray:
     """A 64-bit hash of every run of ``size`` words; of the whole sequence when it is shorter; none without words."""
     if not words:
@@ -81,10 +88,7 @@ def shingle_hashes(words: bytes, size: int) -> np.ndarray:
     starts = np.concatenate(([0], blanks + 1))
     ends = np.concatenate((blanks, [len(data)]))
     size = min(size, len(starts))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(_BASE, len(data)), out=sums[1:])
-    first = starts[: len(starts) - size + 1]
-    return mix((sums[ends[size - 1 :]] - sums[first]) * _powers(_INVERSE, len(data))[first])
+    return run_hashes(data, starts[: len(starts) - size + 1], ends[size - 1 :])
 
 
 def rows_of(batches: Iterator, *names: str) -> Iterator[tuple]:
