@@ -4,7 +4,8 @@ Counting goes by length. A run of n words can reach ``min_count`` only if both
 runs of n - 1 words in it do, so each pass over the texts counts just the runs
 whose parts were frequent. The frequent runs of a pass are handed to the next
 one as a bitmap of fixed size: a chance hit costs some counting, and no run is
-ever lost.
+ever lost. Most pairs of frequent words are still rare, so pairs are first
+counted together in buckets, and those in buckets below ``min_count`` are left out.
 
 The frequent runs of all lengths then form one stream of counts, in which every
 part of a frequent run occurs as well. In prefix order (sorted by first word,
@@ -28,11 +29,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
-from .text import ASCII_LOWER, mix, run_hashes
+from .text import ASCII_LOWER, mix, rows_of, run_hashes
 
 LONGEST = 4  # words in a phrase
-SLICE = 4 << 20  # bytes of text counted at once
+SLICE = 1 << 20  # bytes of text counted at once
 BITMAP_BITS = 26  # the bitmap of frequent runs has 2^26 bits, 8 MB
+BUCKET_BITS = 24  # pairs are counted in 2^24 buckets of one byte
+PORTION = 1 << 16  # buckets sent together
 UNKNOWN = "und"
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -58,6 +61,12 @@ def _slices(texts: list[bytes | None]) -> Iterator[bytes]:
     yield re.sub(b"  +", b" ", b"\n".join(held))
 
 
+def _marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    """Whether each hash's place in ``bitmap`` is set; the place is given by the leading bits."""
+    place = hashes >> np.uint64(64 - (len(bitmap) * 8 - 1).bit_length())
+    return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _runs(data: bytes, n: int, seed: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, start, end) of every run of ``n`` words within a piece, with frequent parts only if ``n`` > 1."""
     codes = np.frombuffer(data, np.uint8)
@@ -77,37 +86,72 @@ def _runs(data: bytes, n: int, seed: int, frequent: np.ndarray | None) -> tuple[
     piece = np.cumsum(codes == 10, dtype=np.int32)[starts]
     fits = piece[: len(starts) - n + 1] == piece[n - 1 :]
     if n > 1:
-        place = hashes >> np.uint64(64 - BITMAP_BITS)
-        common = (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        common = _marked(hashes, frequent)
         fits &= common[:-1] & common[1:]
         hashes = one_longer(hashes, n - 1)
     return hashes[fits], starts[: len(fits)][fits], ends[n - 1 :][fits]
 
 
-def _count(n: int, frequent: np.ndarray | None) -> Callable:
+def _by_lang(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    texts: dict[str, list] = {}
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+        texts.setdefault(lang, []).append(text)
+    for lang, own in texts.items():
+        for data in _slices(own):
+            yield lang, data
+
+
+def _count(n: int, frequent: np.ndarray | None, likely: np.ndarray | None) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_lang: dict[str, list] = {}
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                by_lang.setdefault(lang, []).append(text)
-            for lang, texts in by_lang.items():
-                for data in _slices(texts):
-                    hashes, starts, ends = _runs(data, n, zlib.crc32(lang.encode()), frequent)
-                    hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                    phrases = [data[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([lang]).take(pa.array(np.zeros(len(first), np.int64))),
-                            pa.array(phrases, pa.binary()).cast(pa.string()),
-                            pa.array((hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)),
-                            pa.array(counts),
-                        ],
-                        names=["lang", "phrase", "place", "count"],
-                    )
+        for lang, data in (pair for batch in batches for pair in _by_lang(batch)):
+            hashes, starts, ends = _runs(data, n, zlib.crc32(lang.encode()), frequent)
+            if likely is not None:
+                stay = _marked(hashes, likely)
+                hashes, starts, ends = hashes[stay], starts[stay], ends[stay]
+            hashes, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+            phrases = [data[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([lang]).take(pa.array(np.zeros(len(first), np.int64))),
+                    pa.array(phrases, pa.binary()).cast(pa.string()),
+                    pa.array((hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)),
+                    pa.array(counts),
+                ],
+                names=["lang", "phrase", "place", "count"],
+            )
 
     return count
 
 
+def _likely_pairs(texts: DataFrame, frequent: np.ndarray, min_count: int) -> np.ndarray:
+    """A bitmap of the buckets that hold at least ``min_count`` pairs of frequent words; counts stop at 255."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buckets = np.zeros(1 << BUCKET_BITS, np.uint8)
+        for lang, data in (pair for batch in batches for pair in _by_lang(batch)):
+            hashes, _, _ = _runs(data, 2, zlib.crc32(lang.encode()), frequent)
+            own, counts = np.unique(hashes >> np.uint64(64 - BUCKET_BITS), return_counts=True)
+            buckets[own] = np.minimum(buckets[own] + counts, 255)
+        portions = buckets.reshape(-1, PORTION)
+        used = np.flatnonzero(portions.any(axis=1))
+        packed = [zlib.compress(portions[i].tobytes(), 1) for i in used]
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(packed, pa.binary())], names=["portion", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for portion, packed in rows_of(batches, "portion", "counts"):
+            counts = np.frombuffer(zlib.decompress(packed), np.uint8)
+            totals[portion] = np.minimum(totals.get(portion, np.uint16(0)) + counts.astype(np.uint16), 255)
+        bits = [np.packbits(t >= min(min_count, 255), bitorder="little").tobytes() for t in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(bits, pa.binary())], names=["portion", "bits"])
+
+    filled = texts.mapInArrow(fill, "portion long, counts binary").repartition("portion")
+    out = np.zeros(((1 << BUCKET_BITS) // PORTION, PORTION // 8), np.uint8)
+    for portion, bits in filled.mapInArrow(add, "portion long, bits binary").collect():
+        out[portion] = np.frombuffer(bits, np.uint8)
+    return out.reshape(-1)
+
+
 def _bitmap(runs: DataFrame) -> np.ndarray:
     """The places of ``runs`` as a packed bitmap."""
     place = F.col("place") + 1  # Spark numbers the bits of a bitmap from 1
@@ -166,7 +210,8 @@ def mine_collocations(
     )
     levels, frequent = [], None
     for size in range(1, LONGEST + 1):
-        counted = texts.mapInArrow(_count(size, frequent), COUNTS)
+        likely = _likely_pairs(texts, frequent, min_count) if size == 2 else None
+        counted = texts.mapInArrow(_count(size, frequent, likely), COUNTS)
         counted = counted.groupBy("lang", "phrase").agg(F.sum("count").alias("f"), F.min("place").alias("place"))
         if size == 1:
             words = materialize(counted, "words")
