@@ -99,8 +99,8 @@ def shingles(text):
     return {tuple(own[i : i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
 
 
-def components(texts):
-    """The smallest reachable index of each text, over pairs of similarity 0.75 or more."""
+def components(texts, percent=75):
+    """The smallest reachable index of each text, over pairs that share ``percent`` percent of their shingles or more."""
     sets, root = [shingles(t) for t in texts], list(range(len(texts)))
 
     def find(i):
@@ -114,7 +114,7 @@ def components(texts):
             holders.setdefault(x, []).append(i)
     pairs = {(i, j) for h in holders.values() for n, j in enumerate(h) for i in h[:n]}
     for i, j in pairs:
-        if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+        if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
             low, high = sorted((find(i), find(j)))
             root[high] = low
     return [find(i) for i in range(len(texts))]

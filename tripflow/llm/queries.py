@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import materialize
 from ..sources.tables import read_table
-from . import bpe, collocations, contamination, near_duplicates, pii, quality_rules, secrets, sharding, suffix_tree, url_reputation, warc
+from . import bpe, collocations, contamination, near_duplicates, pii, quality_rules, secrets, sharding, shingle_join, suffix_tree, url_reputation, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 SHARDS = 8
@@ -155,3 +155,8 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Each language's first 2,000 phrases whose words belong together."""
     return collocations.mine_collocations(read_table(spark, root, "documents"))
+
+
+def shingle_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of documents that share at least four fifths of their word shingles, found exactly."""
+    return shingle_join.similarity_classes(read_table(spark, root, "documents"))
