@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,3 +93,65 @@ def trip_event_gaps(events: DataFrame) -> DataFrame:
         .groupBy("trip_id")
         .agg(F.sum("events").alias("events"), F.max("gap").alias("longest_gap_s"))
     )
+
+
+def trip_sequence_faults(events: DataFrame) -> DataFrame:
+    """Trips whose pickups and ends come in an order that no ride can have, with the names of the faults.
+
+    Whether an event is at fault depends only on its trip's first pickup and
+    first end, so a trip with very many events is never gathered. Events at
+    the same time are no fault of each other.
+    """
+    pickup, end = F.col("checkpoint") == "pickup", F.col("checkpoint").isin("dropoff", "cancelled")
+    timed = events.filter(pickup | end).select("trip_id", "timestamp", pickup.alias("is_pickup"))
+    firsts = timed.groupBy("trip_id").agg(
+        F.min(F.when(F.col("is_pickup"), F.col("timestamp"))).alias("first_pickup"),
+        F.min(F.when(~F.col("is_pickup"), F.col("timestamp"))).alias("first_end"),
+    )
+    time, is_pickup = F.col("timestamp"), F.col("is_pickup")
+    faults = {
+        "repeated_pickup": is_pickup & (time > F.col("first_pickup")),
+        "pickup_after_end": is_pickup & (time > F.col("first_end")),
+        "repeated_end": ~is_pickup & (time > F.col("first_end")),
+        "end_without_pickup": ~is_pickup & (F.col("first_pickup").isNull() | (time < F.col("first_pickup"))),
+    }
+    named = F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults.items()]))
+    return (
+        timed.join(firsts, "trip_id")
+        .select("trip_id", "timestamp", F.explode(named).alias("fault"))
+        .groupBy("trip_id")
+        .agg(F.array_sort(F.collect_set("fault")).alias("faults"), F.min("timestamp").alias("first_fault_time"))
+    )
+
+
+def activity_cube(events: DataFrame) -> DataFrame:
+    """Events and trips by day, status and checkpoint, with all subtotals.
+
+    ``events`` is the view of all events; ``trip_id`` is null where it names no
+    trip. Event counts add up, so subtotals come from the finest counts. Trips do
+    not: each trip lists the rows of the report it belongs to, and these are
+    counted, so events are shuffled once and not once per subtotal.
+    """
+    dimensions = {"event_date": "all_dates", "status": "all_statuses", "checkpoint": "all_checkpoints"}
+    dated = events.select("trip_id", F.to_date("timestamp").alias("event_date"), "status", "checkpoint")
+    finest = dated.groupBy(*dimensions).agg(F.count("*").alias("n"))
+    flags = [(F.grouping(c) == 1).alias(flag) for c, flag in dimensions.items()]
+    counts = finest.cube(*dimensions).agg(F.sum("n").alias("events"), *flags)
+
+    own = dated.filter("trip_id is not null").groupBy("trip_id").agg(F.collect_set(F.struct(*dimensions)).alias("own"))
+
+    def subtotals(left_out: tuple[bool, ...]) -> Column:
+        def subtotal(row: Column) -> Column:
+            fields = []
+            for out, (name, flag) in zip(left_out, dimensions.items(), strict=True):
+                fields += [F.when(F.lit(not out), row[name]).alias(name), F.lit(out).alias(flag)]
+            return F.struct(*fields)
+
+        return F.array_distinct(F.transform("own", subtotal))
+
+    rows = [subtotals(left_out) for left_out in product((False, True), repeat=len(dimensions))]
+    trips = own.select(F.inline(F.concat(*rows))).groupBy(*dimensions, *dimensions.values()).agg(F.count("*").alias("trips"))
+    same = [counts[c].eqNullSafe(trips[c]) for c in (*dimensions, *dimensions.values())]
+    return counts.join(trips, same, "left").select(
+        *[counts[c] for c in (*dimensions, *dimensions.values())], "events", F.coalesce("trips", F.lit(0)).cast("long").alias("trips")
+    )
