@@ -7,7 +7,7 @@ import random
 import pytest
 
 import plain
-from tripflow.llm import shingle_join
+from tripflow.llm import near_duplicates, shingle_join
 
 ROWS = "doc_id long, text string, n long, prefix string"
 
@@ -57,3 +57,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     found = shingle_join.similarity_classes(spark.createDataFrame(rows, ROWS)).collect()
     assert sorted(map(tuple, found), key=str) == [(7, 26, 7), (7, 26, 7), (9, 27, 7), (None, 0, None), (None, 26, 7)]
     assert shingle_join.similarity_classes(spark.createDataFrame([], ROWS)).collect() == []
+
+
+def test_near_duplicates_of_a_large_group_with_texts_just_outside(spark):
+    rng = random.Random(2)
+    own = [f"w{i}" for i in range(200)]
+    texts = [" ".join(edited(rng, own, rng.choice([1, 2, 3, 6, 7, 8]))) for _ in range(250)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame([(i, t, 1, "x") for i, t in enumerate(texts)], ROWS))
+    found = {r["doc_id"]: r["component_id"] for r in groups.collect()}
+    assert [found[i] for i in range(len(texts))] == plain.components(texts)
+    assert len(set(found.values())) > 5

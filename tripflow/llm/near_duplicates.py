@@ -9,13 +9,12 @@ shingles reaches the threshold; groups are the connected components of links.
 2. Signatures are cut into bands; nodes that share a band are candidates. With
    40 bands of 5 rows a pair at similarity 0.75 shares none with probability
    2e-5, and at 0.8 with 1e-7.
-3. Members of a band are paired with a representative, not with each other. In
-   bands that then hold more than one component, each member is paired with a
-   representative of another component, drawn anew in each of ``ROUNDS`` rounds.
-   Members whose components still differ are looked up by their rarest shingles: two
-   texts are paired only when they meet in one so early that the rest could suffice
-   for a link. Texts with one passage in common, or just too far from a large group,
-   are so not compared with each of its members. No candidate link is lost.
+3. Each member of a band is first paired with one representative, the one it shares
+   most bands with. Members of bands that then hold more than one group are looked up
+   by their rarest shingles: two texts can only be linked if they meet in one so early
+   that the rest suffices. Each group first tries its most promising pairs, and what is
+   still apart is compared in full. Texts that belong to a large group are
+   so not compared with each of its members, and no candidate link is lost.
 4. A pair's signatures are compared batch by batch. After each batch the
    posterior of its similarity decides: when the chance of reaching the
    threshold is below ``miss``, the pair is dropped. Survivors are confirmed on
@@ -30,17 +29,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
 from .components import connected_components
+from .shingle_join import close_sizes, meeting_classes, pairs_across
 from .text import canonical_bytes, free_name, mix, rows_of, shingle_hashes
 
 BANDS, ROWS = 40, 5
 BATCH = 40  # signature values compared between two looks at the posterior
+TRIALS = 2  # pairs tried for each group before all are compared
 REPRESENTATIVES = 4  # orders in which a band's first representative is chosen
-ROUNDS = 2
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _OFFSETS = np.random.default_rng(8).integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -200,9 +200,6 @@ def near_duplicate_groups(
     )
     members = materialize(members.join(shared, "band"), "bands")
 
-    def similar_size(x: Column, y: Column) -> Column:
-        return F.least(x, y) * 100 >= F.greatest(x, y) * percent
-
     marks = distinct.select("node", "marks")
     texts_of = distinct.select("node", "id", "text_hash")
 
@@ -220,9 +217,10 @@ def near_duplicate_groups(
         return both.mapInArrow(_confirm(shingle_size, percent), "a long, b long").distinct()
 
     sizes = distinct.select("node", "n_shingles")
-    stars = members.filter("node <> representative").select("node", "n_shingles", "representative").distinct()
-    stars = stars.join(sizes.toDF("representative", "n"), "representative").filter(similar_size(F.col("n_shingles"), F.col("n")))
-    stars = stars.select(F.col("representative").alias("a"), F.col("node").alias("b"))
+    stars = members.filter("node <> representative").groupBy("node", "n_shingles", "representative").agg(F.count("*").alias("bands"))
+    stars = stars.join(sizes.toDF("representative", "n"), "representative").filter(close_sizes(F.col("n_shingles"), F.col("n"), percent))
+    closest = F.max(F.struct("bands", "representative"))["representative"]
+    stars = stars.groupBy("node").agg(closest.alias("a")).select("a", F.col("node").alias("b"))
     links = materialize(linked(stars), "links")
     roots = materialize(connected_components(links), "roots")
 
@@ -234,20 +232,6 @@ def near_duplicate_groups(
         split = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
         return materialize(labelled.join(split.select("band"), "band"), "open-bands")
 
-    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        similar = pairs.filter(similar_size(F.col("n_shingles"), F.col("other.n_shingles")))
-        ends = similar.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
-        return materialize(connected_components(roots.toDF("a", "b").unionByName(linked(ends.distinct()))), "roots")
-
-    for turn in range(ROUNDS):
-        open_members = open_bands(roots)
-        drawn = F.min(F.struct(F.xxhash64("node", "band", F.lit(turn)), "node", "root", "n_shingles"))
-        with_first = open_members.join(open_members.groupBy("band").agg(drawn.alias("first")), "band")
-        elsewhere = F.col("root") != F.col("first.root")
-        second = with_first.filter(elsewhere).groupBy("band").agg(drawn.alias("second"))
-        other = F.when(elsewhere, F.col("first")).otherwise(F.col("second"))
-        roots = merged(roots, with_first.join(second, "band").select("node", "n_shingles", other.alias("other")))
-
     open_nodes = materialize(open_bands(roots).select("node", "root", "n_shingles").distinct(), "open-nodes")
     shingles = with_text(open_nodes.select("node")).mapInArrow(_shingles(shingle_size), "node long, shingle long")
     shingles = shingles.join(open_nodes, "node")
@@ -257,17 +241,22 @@ def near_duplicate_groups(
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("shingle")))
     heads = shingles.join(across, "shingle").select("node", "root", "n_shingles", "shingle", left.alias("left"))
     heads = materialize(heads.filter(100 * F.col("left") >= percent * F.col("n_shingles")), "rare-shingles")
-    # The smaller set of a pair has to share more of itself, so fewer of its shingles can be the first in common.
-    smaller = heads.filter((100 + percent) * F.col("left") >= 2 * percent * F.col("n_shingles")).alias("s")
-    pairs = smaller.join(
-        heads.alias("g"),
-        (F.col("s.shingle") == F.col("g.shingle"))
-        & (F.col("s.root") != F.col("g.root"))
-        & (F.struct("s.n_shingles", "s.node") < F.struct("g.n_shingles", "g.node"))
-        & (F.least("s.left", "g.left") * (100 + percent) >= percent * (F.col("s.n_shingles") + F.col("g.n_shingles"))),
-    )
-    other = F.struct("g.node", "g.n_shingles").alias("other")
-    roots = merged(roots, pairs.select(F.col("s.node").alias("node"), F.col("s.n_shingles").alias("n_shingles"), other))
+    entries = heads.select("shingle", "node", F.col("n_shingles").alias("n"), (F.col("n_shingles") - F.col("left")).alias("at"))
+    def merged(links: DataFrame) -> DataFrame:
+        return materialize(connected_components(roots.toDF("a", "b").unionByName(links)), "roots")
+
+    def regrouped() -> DataFrame:
+        return entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    for trial in range(TRIALS):
+        # One pair for each group: of those it meets, the one with the fewest shingles of their own before they meet.
+        own = F.floor(100 * (F.col("at_s") + F.col("at_g")) / (F.col("n_s") + F.col("n_g")))
+        chance = F.xxhash64("shingle", "some_s", "some_g", F.lit(trial))
+        pair = F.struct(own, chance, "some_s", "some_g").alias("pair")
+        met = meeting_classes(regrouped(), percent).select(F.explode(F.array("root_s", "root_g")).alias("root"), pair)
+        drawn = met.groupBy("root").agg(F.min("pair").alias("pair"))
+        roots = merged(linked(drawn.select("pair.some_s", "pair.some_g").distinct().toDF("a", "b")))
+    roots = merged(linked(pairs_across(regrouped(), percent)))
 
     grouped = (
         signed.select("id", "row_no", "text_hash", "n_shingles", "set_key")

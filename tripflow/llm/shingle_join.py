@@ -37,6 +37,7 @@ from .text import canonical_bytes, rows_of, shingle_hashes
 PARTS = 64
 MEMBERS = 500  # texts compared with one other text in a task
 NODE_BITS = 56
+CLASS = ("root", "n", "at")  # what the members of a class have in common, besides the shingle
 
 SIGNED = "id long, row_no long, text_hash long, n long, set_key binary, parts binary, prefix array<long>"
 
@@ -109,6 +110,50 @@ def _verify(size: int, percent: int):
     return verify
 
 
+def close_sizes(x: Column, y: Column, percent: int) -> Column:
+    return F.least(x, y) * 100 >= F.greatest(x, y) * percent
+
+
+def meeting_classes(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes, of different groups, whose members may be similar enough.
+
+    ``entries`` holds the shingles in the prefix of each node: ``shingle``, ``node``,
+    ``n`` (the node's number of shingles), ``at`` (the shingle's position in the common
+    order, or more if fewer of those behind it can be shared) and ``root`` (the group).
+    A class has all but the node in common. Returns the shingle and, for the smaller
+    set (``_s``) and the greater one (``_g``), the rest and ``some`` member of the class.
+    """
+    # Sizes fall into bins a little wider than the threshold, so sets of close sizes are in the same bin or in neighbours.
+    bin_of = F.floor(F.log("n") / (math.log(100 / percent) + 0.001))
+    classes = entries.groupBy("shingle", *CLASS).agg(F.min("node").alias("some")).withColumn("bin", bin_of)
+    # The smaller set of a pair has to share more of itself, so it meets the other earlier.
+    smaller = classes.filter((100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n"))
+    smaller = smaller.withColumn("bin", F.explode(F.array("bin", F.col("bin") + 1))).alias("s")
+    left = F.least(F.col("s.n") - F.col("s.at"), F.col("g.n") - F.col("g.at"))
+    fits = (
+        (F.col("s.shingle") == F.col("g.shingle"))
+        & (F.col("s.bin") == F.col("g.bin"))
+        & (F.col("s.root") != F.col("g.root"))
+        & ((F.col("s.n") < F.col("g.n")) | ((F.col("s.n") == F.col("g.n")) & (F.col("s.root") < F.col("g.root"))))
+        & close_sizes(F.col("s.n"), F.col("g.n"), percent)
+        & (left * (100 + percent) >= percent * (F.col("s.n") + F.col("g.n")))
+    )
+    return smaller.join(classes.alias("g"), fits).select(
+        "s.shingle", *[F.col(f"{side}.{k}").alias(f"{k}_{side}") for side in "sg" for k in (*CLASS, "some")]
+    )
+
+
+def pairs_across(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` of nodes of different groups that may be similar enough, each once; see ``meeting_classes``."""
+    across = entries.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    entries = materialize(entries.join(across.select("shingle"), "shingle"), "open-shingles")
+    pairs = meeting_classes(entries, percent)
+    for side, name in (("s", "a"), ("g", "b")):
+        keys = ["shingle", *[f"{k}_{side}" for k in CLASS]]
+        pairs = pairs.join(entries.select("shingle", *CLASS, "node").toDF(*keys, name), keys)
+    return pairs.select("a", "b").distinct()
+
+
 def similarity_classes(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -161,45 +206,15 @@ def similarity_classes(
         rows = rows.repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
         return rows.select("a", "b", "text").mapInArrow(_verify(shingle_size, percent), "a long, b long").distinct()
 
-    def close_sizes(x: Column, y: Column) -> Column:
-        return F.least(x, y) * 100 >= F.greatest(x, y) * percent
-
     first = F.min("first").bitwiseAND(F.lit((1 << NODE_BITS) - 1)).alias("a")
     node_of_first = F.col("first").bitwiseAND(F.lit((1 << NODE_BITS) - 1))
     stars = entries.filter(node_of_first != F.col("node")).groupBy("node", "n").agg(first).join(sizes.toDF("a", "n_a"), "a")
-    stars = stars.filter(close_sizes(F.col("n"), F.col("n_a"))).select("a", F.col("node").alias("b"))
+    stars = stars.filter(close_sizes(F.col("n"), F.col("n_a"), percent)).select("a", F.col("node").alias("b"))
     links = materialize(linked(stars), "links")
     roots = materialize(connected_components(links), "roots")
 
     grouped = entries.join(roots, "node", "left").select("shingle", "node", "n", "at", F.coalesce("root", "node").alias("root"))
-    across = grouped.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    grouped = materialize(grouped.join(across.select("shingle"), "shingle"), "open-shingles")
-    # Sizes fall into bins a little wider than the threshold, so sets of close sizes are in the same bin or in neighbours.
-    bin_of = F.floor(F.log("n") / (math.log(100 / percent) + 0.001))
-    classes = grouped.groupBy("shingle", "root", "n", "at").agg(F.count("*").alias("members")).withColumn("bin", bin_of)
-    left = F.col("n") - F.col("at")
-    # The smaller set of a pair has to share more of itself, so it meets the other earlier.
-    smaller = classes.filter((100 + percent) * left >= 2 * percent * F.col("n"))
-    smaller = smaller.withColumn("bin", F.explode(F.array("bin", F.col("bin") + 1))).alias("s")
-    enough = F.least(F.col("s.n") - F.col("s.at"), F.col("g.n") - F.col("g.at")) * (100 + percent) >= percent * (
-        F.col("s.n") + F.col("g.n")
-    )
-    fits = (
-        (F.col("s.shingle") == F.col("g.shingle"))
-        & (F.col("s.bin") == F.col("g.bin"))
-        & (F.col("s.root") != F.col("g.root"))
-        & ((F.col("s.n") < F.col("g.n")) | ((F.col("s.n") == F.col("g.n")) & (F.col("s.root") < F.col("g.root"))))
-        & close_sizes(F.col("s.n"), F.col("g.n"))
-        & enough
-    )
-    keys = ("root", "n", "at")
-    pairs = smaller.join(classes.alias("g"), fits).select(
-        F.col("s.shingle").alias("shingle"), *[F.col(f"{side}.{k}").alias(f"{k}_{side}") for side in "sg" for k in keys]
-    )
-    members = grouped.select("shingle", "node", *keys)
-    for side, name in (("s", "a"), ("g", "b")):
-        pairs = pairs.join(members.toDF("shingle", name, *[f"{k}_{side}" for k in keys]), ["shingle", *[f"{k}_{side}" for k in keys]])
-    links = linked(pairs.select("a", "b").distinct())
+    links = linked(pairs_across(grouped, percent))
     roots = materialize(connected_components(roots.toDF("a", "b").unionByName(links)), "roots")
 
     rows = signed.select("id", "row_no", "n", "set_key").join(nodes, "set_key", "left").join(roots, "node", "left")
