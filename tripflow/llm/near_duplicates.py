@@ -39,7 +39,6 @@ from .text import canonical_bytes, free_name, mix, rows_of, shingle_hashes
 
 BANDS, ROWS = 40, 5
 BATCH = 40  # signature values compared between two looks at the posterior
-TRIALS = 2  # pairs tried for each group before all are compared
 REPRESENTATIVES = 4  # orders in which a band's first representative is chosen
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -248,14 +247,31 @@ def near_duplicate_groups(
     def regrouped() -> DataFrame:
         return entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
-    for trial in range(TRIALS):
-        # One pair for each group: of those it meets, the one with the fewest shingles of their own before they meet.
-        own = F.floor(100 * (F.col("at_s") + F.col("at_g")) / (F.col("n_s") + F.col("n_g")))
-        chance = F.xxhash64("shingle", "some_s", "some_g", F.lit(trial))
-        pair = F.struct(own, chance, "some_s", "some_g").alias("pair")
-        met = meeting_classes(regrouped(), percent).select(F.explode(F.array("root_s", "root_g")).alias("root"), pair)
-        drawn = met.groupBy("root").agg(F.min("pair").alias("pair"))
-        roots = merged(linked(drawn.select("pair.some_s", "pair.some_g").distinct().toDF("a", "b")))
+    def most_promising(met: DataFrame) -> DataFrame:
+        """One pair for each group: of those it could form, the one with the fewest shingles of their own before they meet."""
+        drawn = met.groupBy("root").agg(F.min(F.struct("own", F.xxhash64("a", "b"), "a", "b")).alias("pair"))
+        return drawn.select("pair.a", "pair.b").distinct()
+
+    # First, every node meets one other in each of its shingles: the first node of another group.
+    own = F.floor(100 * F.col("at") / F.col("n"))
+    grouped = regrouped().withColumn("own", own)
+    entry = F.min(F.struct("own", "node", "root", "n", "at"))
+    met = grouped.join(grouped.groupBy("shingle").agg(entry.alias("first")), "shingle")
+    elsewhere = F.col("root") != F.col("first.root")
+    second = met.filter(elsewhere).groupBy("shingle").agg(entry.alias("second"))
+    met = met.join(second, "shingle").withColumn("other", F.when(elsewhere, F.col("first")).otherwise(F.col("second")))
+    left = F.least(F.col("n") - F.col("at"), F.col("other.n") - F.col("other.at"))
+    met = met.filter(close_sizes(F.col("n"), F.col("other.n"), percent))
+    met = met.filter(left * (100 + percent) >= percent * (F.col("n") + F.col("other.n")))
+    met = met.select("root", (F.col("own") + F.col("other.own")).alias("own"), F.col("other.node").alias("a"), F.col("node").alias("b"))
+    roots = merged(linked(most_promising(met)))
+
+    # Then each group that is still apart tries one member of every class it meets.
+    own = F.floor(100 * (F.col("at_s") + F.col("at_g")) / (F.col("n_s") + F.col("n_g"))).alias("own")
+    met = meeting_classes(regrouped(), percent).select(
+        F.explode(F.array("root_s", "root_g")).alias("root"), own, F.col("some_s").alias("a"), F.col("some_g").alias("b")
+    )
+    roots = merged(linked(most_promising(met)))
     roots = merged(linked(pairs_across(regrouped(), percent)))
 
     grouped = (
