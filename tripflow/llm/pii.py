@@ -8,8 +8,8 @@ judge each proposal by its format and its context, and those whose calibrated
 probability reaches ``threshold`` are added.
 
 The trees are fitted on a bounded sample of documents. Its strict spans,
-rewritten loosely in their own context, are the positive examples. Strict spans
-rewritten as other numbers, and proposals that cannot be what they are proposed
+rewritten in the usual looser spellings in their own context, are the positive examples. Strict spans
+rewritten as other numbers, phone numbers as bare digits that no word before them calls a phone number, and proposals that cannot be what they are proposed
 as, are the negative ones. Other proposals may be real personal data and teach
 nothing. Invented texts are added, so that a sample with few strict spans will do.
 """
@@ -29,6 +29,7 @@ from .boosting import BoostedTrees, fit
 
 KINDS = ("email", "ip", "card", "phone")
 SAMPLE_DOCUMENTS = 4_000  # documents the classifier is fitted on, at most
+EXAMPLES_PER_DOCUMENT = 50  # at most, so that one long document does not decide what the trees learn
 INVENTED_TEXTS = 100  # of each kind, added to the sample
 THRESHOLD = 0.95
 
@@ -43,7 +44,7 @@ SPELT_ADDRESS = re.compile(r"[ (\[]{1,2}at[ )\]]{1,2}([A-Za-z0-9-]+)[ (\[]{1,2}d
 NUMBER = re.compile(r"[0-9(][0-9]*+(?:[ ().-]{1,2}[0-9]++)*+")
 NOT_DIGIT = re.compile("[^0-9]+")
 CUES = {
-    "phone": re.compile(r"phone|tel\b|call|mobile|fax|whatsapp", re.IGNORECASE),
+    "phone": re.compile(r"phone|\btel\b|\bcall\b|mobile|\bfax\b|whatsapp", re.IGNORECASE),
     "card": re.compile(r"card|visa|master|credit|debit|amex", re.IGNORECASE),
     "email": re.compile(r"mail|contact|write|reach", re.IGNORECASE),
 }
@@ -137,7 +138,7 @@ def _rewritten(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
     start, kind, end = span
     value, before, after = text[start:end], text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
 
-    def put(new: str, label: int) -> tuple[str, Span, int]:
+    def put(new: str, label: int, before: str = before) -> tuple[str, Span, int]:
         return before + new + after, (len(before), kind, len(before) + len(new)), label
 
     if kind == 0:
@@ -149,10 +150,20 @@ def _rewritten(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
         yield put(".".join(digits[i : i + 4] for i in range(0, len(digits), 4)), 1)
         yield put(digits[:-1] + str((int(digits[-1]) + 1) % 10), 0)
     elif kind == 3:
-        yield put(value[1:], 1)
         digits = NOT_DIGIT.sub("", value)
-        yield put(digits, 0)
-        # The same digits as amounts, and as a date with an hour.
+        local = digits[-10:] if len(digits) >= 10 else "0" + digits[-9:]
+        yield put(value[1:], 1)
+        for mark in "-. ":
+            yield put(mark.join((local[:3], local[3:6], local[6:])), 1)
+        yield put(f"0{local[:2]} {local[2:6]} {local[6:]}", 1)
+        # Digits alone are a phone number only where the words before them speak of one.
+        unspoken = CUES["phone"].sub("", before)
+        for number in (digits, local):
+            yield put(number, 0, unspoken)
+            if unspoken != before:
+                yield put(number, 1)
+        # The same digits as amounts, as one large amount, and as a date with an hour.
+        yield put(f"{int(digits[0]) % 9 + 1} {digits[1:4]} {digits[4:7]} {local[-3:]}", 0)
         yield put(" ".join(f"{digits[i : i + 2]}.{digits[i + 2 : i + 4]}" for i in (0, 2, 4)), 0)
         yield put(f"20{digits[:2]}-0{int(digits[2]) % 9 + 1}-1{digits[3]} {digits[4:6]}", 0)
 
@@ -219,7 +230,7 @@ def fit_model(documents: DataFrame, text_column: str = "text", sample_documents:
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [e for t in batch.column("text").to_pylist() for e in examples(t or "")[:50]]
+            rows = [e for t in batch.column("text").to_pylist() for e in examples(t or "")[:EXAMPLES_PER_DOCUMENT]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x for x, _ in rows], pa.list_(pa.float64())), pa.array([y for _, y in rows], pa.int32())],
                 names=["x", "y"],
