@@ -51,8 +51,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """
     pages = read_table(spark, root, "pages")
     labels = read_table(spark, root, "labels").select("doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("is_bad"))
-    documents = read_table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
-    labelled = url_reputation.labelled_pages(pages, documents)
+    openings = read_table(spark, root, "documents").select("doc_id", url_reputation.opening_of(F.col("text")).alias("opening"))
+    labelled = url_reputation.labelled_pages(pages, openings.join(labels, "doc_id"))
     judged = url_reputation.judge_urls(pages.select("page_id", "url"), labelled, URL_ALLOW, URL_BLOCK)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share")
 
@@ -81,12 +81,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     def named(spans: Column) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("rank"), F.get(kinds, s["kind"]).alias("kind"), s["end"].alias("end")))
 
-    strict, every = named(F.col("found.strict")), F.sort_array(named(F.concat("found.strict", "found.added")))
+    strict, added = named(F.col("found.strict")), named(F.col("found.added"))
     return found.select(
         "doc_id",
-        *[_count(every, k).alias(f"n_{k}") for k in pii.KINDS],
+        *[_count(strict, k).alias(f"n_{k}") for k in pii.KINDS],
         F.sha2(secrets.span_text(strict).cast("binary"), 256).alias("base_sha256"),
-        secrets.span_text(every).alias("spans"),
+        secrets.span_text(F.sort_array(F.concat(strict, added))).alias("spans"),
+        *[_count(added, k).alias(f"n_loose_{k}") for k in pii.KINDS],
     )
 
 

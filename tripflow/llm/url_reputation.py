@@ -10,15 +10,25 @@ posterior share of bad pages is high next to that of all pages, so a host is nev
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
 from .contamination import alphanumeric_words
-from .text import let, lower_ascii
+from .text import free_name, let, lower_ascii
 
+WORD = r"0-9A-Za-z\x{80}-\x{10FFFF}"
 HIGHEST_RATIO = 4.0  # of an allowed host's odds of a bad page, at the lower bound, to those of all pages
-OPENING_WORDS, OPENING_CHARS = 8, 400  # of a text, by which pages showing it are known
+OPENING_WORDS = 8  # of a text, by which pages showing it are known
+OPENING = rf"\A[^{WORD}]*+(?:[{WORD}]++[^{WORD}]++){{{OPENING_WORDS - 1}}}[{WORD}]++"
+# Suffixes of several labels under which anyone can register a domain; pass a fuller list where it matters.
+PUBLIC_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp", "co.kr",
+    "com.cn", "com.tw", "com.hk", "com.sg", "co.in", "co.id", "co.za", "com.br", "com.ar", "com.mx", "com.tr", "co.il",
+)
 BOUND_WIDTH = 2.0  # standard deviations from the posterior mean to the bound
 
 
@@ -45,26 +55,42 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
-def _opening(text: Column) -> Column:
+def opening_of(text: Column) -> Column:
     """A hash of the first OPENING_WORDS words of a text; null when it has fewer."""
-    words = F.slice(alphanumeric_words(F.substring(text, 1, OPENING_CHARS)), 1, OPENING_WORDS)
-    return let(words, lambda w: F.when(F.size(w) == OPENING_WORDS, F.xxhash64(w)))
+    start = F.regexp_extract(F.coalesce(text, F.lit("")), OPENING, 0)
+    return let(start, lambda found: F.when(found != "", F.xxhash64(alphanumeric_words(found))))
 
 
-def labelled_pages(pages: DataFrame, documents: DataFrame) -> DataFrame:
-    """``(host, is_bad)`` of each of ``pages`` (``url``, ``html``) with a paragraph that opens like one of ``documents`` (``text``, ``is_bad``).
+def labelled_pages(pages: DataFrame, openings: DataFrame) -> DataFrame:
+    """``(host, is_bad)`` of each of ``pages`` (``url``, ``html``) with a paragraph that opens like a labelled text.
 
-    A page is bad when any of its paragraphs opens like documents that are mostly bad. Documents without a label are ignored.
+    ``openings`` has a row per text: ``opening``, as ``opening_of`` gives it, and ``is_bad``; rows with a null are ignored.
+    A page is bad when any of its paragraphs opens like texts that are mostly bad.
     """
-    known = documents.filter("is_bad is not null").select(_opening(F.col("text")).alias("opening"), "is_bad")
-    known = known.filter("opening is not null").groupBy("opening").agg((F.avg(F.col("is_bad").cast("int")) > 0.5).alias("is_bad"))
-    paragraphs = F.slice(F.split(F.coalesce("html", F.lit("")), "(?i)<p(?=[ >])[^>]*>"), 2, 1_000_000)
-    openings = F.transform(paragraphs, lambda p: _opening(F.regexp_replace(F.substring(p, 1, 2 * OPENING_CHARS), "<[^>]*>|&[#a-zA-Z0-9]+;", " ")))
-    shown = pages.select(F.monotonically_increasing_id().alias("page"), host_of(F.col("url")).alias("host"), openings.alias("openings"))
+    known = openings.filter("is_bad is not null and opening is not null")
+    known = known.groupBy("opening").agg((F.avg(F.col("is_bad").cast("int")) > 0.5).alias("is_bad"))
+    paragraphs = F.filter(F.split(F.coalesce("html", F.lit("")), "(?i)<p(?=[ >])[^<>]*+>"), lambda _, i: i > 0)
+    shown = F.transform(paragraphs, lambda p: opening_of(F.regexp_replace(p, "<[^<>]*+>|&[#a-zA-Z0-9]++;", " ")))
+    shown = pages.select(F.monotonically_increasing_id().alias("page"), host_of(F.col("url")).alias("host"), shown.alias("openings"))
     shown = materialize(shown, "page-openings").select("page", "host", F.explode(F.array_distinct("openings")).alias("opening"))
     return shown.join(known, "opening").groupBy("page", "host").agg(F.max("is_bad").alias("is_bad")).drop("page")
 
 
+def site_of(host: Column) -> Column:
+    """``host`` without its port, so that all ports of a host share one reputation."""
+    return F.regexp_replace(host, ":[0-9]*$", "")
+
+
+def _suffix_labels(labels: Column, public_suffixes: Iterable[str]) -> Column:
+    """How many of a host's last ``labels`` make up its public suffix."""
+    found = F.lit(1)
+    by_length = sorted({(s.count(".") + 1, s) for s in public_suffixes})
+    for length, group in groupby(by_length, key=lambda pair: pair[0]):
+        last = F.array_join(F.slice(labels, F.greatest(F.size(labels) - length + 1, F.lit(1)), length), ".")
+        found = F.when(last.isin([s for _, s in group]), length).otherwise(found)
+    return found
+
+
 def _shrunk(groups: DataFrame) -> DataFrame:
     """``groups`` with ``weight`` and ``weighted_bad``: the pages behind their posterior share, the prior's included.
 
@@ -97,19 +123,23 @@ def _with_prior(groups: DataFrame, parents: DataFrame, name: str) -> DataFrame:
     return groups.join(above, name).withColumn("prior", prior).drop("above", "above_bad")
 
 
-def host_reputation(labelled: DataFrame) -> DataFrame:
+def host_reputation(labelled: DataFrame, public_suffixes: Iterable[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """``(host, pages, bad, mean, lower, overall)`` for every host of ``labelled`` (columns ``host`` and ``is_bad``).
 
     ``mean`` is the posterior share of bad pages, ``lower`` its lower bound and ``overall`` the share of all pages.
+    Hosts are named without their ports. A registered domain is the label before the public suffix, with that suffix.
     Rows with a null in either column are ignored; an empty host is a host like any other.
     """
-    parts = F.split("host", "\\.")
+    labels = F.split("host", "\\.")
+    first = F.size(labels) - F.col("suffix_labels") + 1
     hosts = (
         labelled.filter("host is not null and is_bad is not null")
-        .groupBy("host")
+        .groupBy(site_of(F.col("host")).alias("host"))
         .agg(F.count("*").alias("pages"), F.sum(F.col("is_bad").cast("int")).alias("bad"))
-        .withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."))
-        .withColumn("suffix", F.element_at(parts, -1))
+        .withColumn("suffix_labels", _suffix_labels(labels, public_suffixes))
+        .withColumn("domain", F.array_join(F.slice(labels, F.greatest(first - 1, F.lit(1)), F.size(labels)), "."))
+        .withColumn("suffix", F.array_join(F.slice(labels, F.greatest(first, F.lit(1)), F.size(labels)), "."))
+        .drop("suffix_labels")
     )
     hosts = materialize(hosts, "hosts")
     sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
@@ -126,7 +156,12 @@ def host_reputation(labelled: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, labelled: DataFrame, allow: list[str], block: list[str], url_column: str = "url"
+    pages: DataFrame,
+    labelled: DataFrame,
+    allow: list[str],
+    block: list[str],
+    url_column: str = "url",
+    public_suffixes: Iterable[str] = PUBLIC_SUFFIXES,
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``bad_share``, its host's posterior mean.
 
@@ -139,7 +174,10 @@ def judge_urls(
     judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), [*allow, *block])).drop("bad_share", "is_high")
     lower, overall = F.col("lower"), F.col("overall")
     is_high = lower * (1 - overall) > HIGHEST_RATIO * overall * (1 - lower)
-    reputation = materialize(host_reputation(labelled).select("host", F.col("mean").alias("bad_share"), is_high.alias("is_high")), "reputation")
+    site = free_name(judged, "site")
+    known = host_reputation(labelled, public_suffixes)
+    reputation = materialize(known.select(F.col("host").alias(site), F.col("mean").alias("bad_share"), is_high.alias("is_high")), "reputation")
     by_rule = F.when(F.col("rule").isin(block), "block").when(F.col("rule").isNotNull(), "allow")
     by_host = F.when(F.col("is_high"), "block").otherwise("allow")
-    return judged.join(reputation, "host", "left").withColumn("verdict", F.coalesce(by_rule, by_host)).drop("is_high")
+    judged = judged.withColumn(site, site_of(F.col("host"))).join(reputation, site, "left")
+    return judged.withColumn("verdict", F.coalesce(by_rule, by_host)).drop(site, "is_high")
