@@ -248,3 +248,19 @@ def test_time_literals_do_not_depend_on_the_process_time_zone(spark, monkeypatch
         monkeypatch.delenv("TZ")
         time.tzset()
     assert got == dt.datetime(2025, 3, 10, 12, 30)
+
+
+def test_saved_searches_find_trips_that_end_before_they_start(spark):
+    at = lambda text: dt.datetime.fromisoformat(f"2025-03-{text}")
+    trips = [
+        ("ahead", at("05T08:00"), at("05T09:00"), 12.2),
+        ("backward", at("09T08:00"), at("04T09:00"), 12.4),
+        ("late", at("09T08:00"), at("09T09:00"), 12.0),
+        ("open", at("05T08:30"), None, 12.0),
+    ]
+    t = spark.createDataFrame(trips, "trip_id string, start_time timestamp_ntz, end_time timestamp_ntz, distance_km double")
+    requests = [(1, "2025-03-01", "2025-03-06", None, 0), (2, "2025-03-05", "2025-03-06", 12.0, 1), (3, "2025-03-06", "2025-03-05", None, 0)]
+    r = spark.createDataFrame(requests, "request_id long, start_time string, end_time string, distance_eq double, number_of_trips int")
+    found = search.batch_search(t, r).orderBy("request_id", "rank").collect()
+    assert [(f["request_id"], f["trip_id"]) for f in found] == [(1, "ahead"), (1, "backward"), (2, "ahead"), (3, "backward")]
+    assert [c["matches"] for c in search.search_counts(t, r).orderBy("request_id").collect()] == [2, 2, 1]
