@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import bpe, contamination, near_duplicates, pii, quality_rules
 from tripflow.llm.queries import vocabulary_definition
+from tripflow.llm.text import free_name
 from tripflow.sources.store import materialize
 from tripflow.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents that pass every quality rule."""
-    return quality_rules.judge(documents, reason_column="failed_rule").filter("failed_rule is null").select(*documents.columns)
+    reason = free_name(documents, "failed_rule")
+    return quality_rules.judge(documents, reason_column=reason).filter(F.col(reason).isNull()).select(*documents.columns)
 
 
 def keep_distinct(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -29,8 +31,10 @@ def keep_distinct(spark: SparkSession, documents: DataFrame, root: str) -> DataF
 
 def keep_uncontaminated(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents without a passage of any benchmark item."""
-    found = contamination.find_contamination(documents, read_table(spark, root, "benchmark"))
-    return found.filter("n_hit = 0").select(*documents.columns)
+    # Held together in one column, the documents' own columns keep their values whatever their names.
+    whole = documents.select(F.struct("*").alias("document"))
+    found = contamination.find_contamination(whole, read_table(spark, root, "benchmark"), text_column="document.text")
+    return found.filter("n_hit = 0").select("document.*")
 
 
 def hide_personal_data(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
