@@ -8,33 +8,22 @@ count is already two and which the stream's first feed batch does not touch
 (they count as complete after that batch).
 
 The tracking query reads the count log as a stream and keeps, per trip, its
-cache count and whether it is tracked, in Spark's state store
-(``applyInPandasWithState``). It applies a trip's batches in ``batch_id`` order
-and emits the trip once, the first time its count is exactly two after a
-batch. Because each log row covers a whole (trip, batch), and seeds are
-committed before any batch row, the result does not depend on how the log is
-split into micro-batches.
+seed and the counts of its batches in Spark's state store, as an ordinary
+streaming aggregation. A trip is complete once its count is exactly two after
+some batch, in ``batch_id`` order. Because each log row covers a whole (trip,
+batch), and seeds are committed before any batch row, the result does not
+depend on how the log is split into micro-batches.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.ids import canonical_trip_id
 from ..operators.lifecycle import COMPLETE_EVENTS
 
-# The per-trip state function runs in Python workers; ship this module's code with it rather than
-# requiring the package to be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SEED, STAGED = "seed", "staged"
 
 COUNT_LOG = T.StructType(
@@ -47,8 +36,6 @@ COUNT_LOG = T.StructType(
         T.StructField("complete_now", T.BooleanType()),
     ]
 )
-STATE = "count long, tracked boolean, last_batch long, seeded boolean"
-OUTPUT = "trip_id string"
 
 
 def seed_rows(cache: DataFrame, tracker: DataFrame, first_batch_trips: DataFrame) -> DataFrame:
@@ -88,38 +75,24 @@ def staged_counts(staged: DataFrame) -> DataFrame:
     )
 
 
-def _track_trip(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Applies one trip's new log rows to its state; yields the trip when it becomes complete.
+def newly_complete(count_log: DataFrame) -> DataFrame:
+    """Streaming, in update mode: canonical ids of trips to add to the tracker.
 
-    A log written twice after a failure cannot count twice: seeds apply once,
-    and a batch at or before the last applied one is skipped.
+    A trip that gets more rows after it is complete comes again, so ids already
+    in the tracker are to be left out. A log written twice after a failure
+    cannot count twice: a trip has one seed, and a batch counts once.
     """
-    count, tracked, last_batch, seeded = state.get if state.exists else (0, False, None, False)
-    rows = pd.concat(list(batches), ignore_index=True)
-    emit = False
-    seeds = rows[rows["kind"] == SEED]
-    if len(seeds) and not seeded:
-        seeds = seeds.head(1)
-        count += int(seeds["n"].sum())
-        tracked = tracked or bool(seeds["tracked"].any())
-        seeded = True
-        if bool(seeds["complete_now"].any()) and not tracked:
-            emit, tracked = True, True
-    staged = rows[rows["kind"] == STAGED].drop_duplicates(subset=["batch_id"])
-    if last_batch is not None:
-        staged = staged[staged["batch_id"] > last_batch]
-    for batch, n in staged.set_index("batch_id")["n"].sort_index().items():
-        count += int(n)
-        last_batch = int(batch)
-        if count == COMPLETE_EVENTS and not tracked:
-            emit, tracked = True, True
-    state.update((count, tracked, last_batch, seeded))
-    if emit:
-        yield pd.DataFrame({"trip_id": [key[0]]})
+    seeded = F.coalesce(F.max(F.when(F.col("kind") == SEED, F.col("n"))), F.lit(0))
+    batches = F.collect_set(F.when(F.col("kind") == STAGED, F.struct("batch_id", "n")))
+    trips = count_log.groupBy("trip_id").agg(
+        seeded.alias("seeded"), batches.alias("batches"), F.bool_or("tracked").alias("tracked"), F.bool_or("complete_now").alias("complete_now")
+    )
 
+    def count_after(batch: Column) -> Column:
+        upto = F.filter("batches", lambda b: b["batch_id"] <= batch["batch_id"])
+        return F.aggregate(upto, F.col("seeded"), lambda total, b: total + b["n"])
 
-def newly_complete(count_log: DataFrame) -> DataFrame:
-    """Streaming: canonical ids of trips to add to the tracker, each emitted once."""
-    return count_log.groupBy("trip_id").applyInPandasWithState(
-        _track_trip, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    # Every batch adds a row at least, so only the first ones can bring the count to two.
+    first = F.slice(F.sort_array("batches"), 1, COMPLETE_EVENTS)
+    complete = F.col("complete_now") | F.exists(first, lambda b: count_after(b) == COMPLETE_EVENTS)
+    return trips.filter(~F.col("tracked") & complete).select("trip_id")
