@@ -51,18 +51,23 @@ def check_unique_key(df: DataFrame, key: list[str], order: list[str]) -> tuple[D
 
     The row kept per key is chosen by a partial aggregate (``min_by``) over
     tagged rows, so a key held by very many rows is pre-reduced per partition.
+    Only keys that repeat are looked up again, so rows are not shuffled whole
+    where few do.
     """
     has_key = F.lit(True)
     for k in key:
         has_key = has_key & F.col(k).isNotNull()
     tagged = materialize(df.withColumn("_row", F.monotonically_increasing_id()), "keyed_rows")
-    keep = (
+    repeated = (
         tagged.filter(has_key)
         .groupBy(*key)
-        .agg(F.min_by("_row", F.struct(*[F.col(c) for c in order], F.col("_row"))).alias("_row"))
-        .select("_row")
+        .agg(F.min_by("_row", F.struct(*[F.col(c) for c in order], F.col("_row"))).alias("_kept"), F.count("*").alias("_rows"))
+        .filter("_rows > 1")
+        .drop("_rows")
     )
-    return tagged.join(keep, "_row", "left_semi").drop("_row"), tagged.join(keep, "_row", "left_anti").drop("_row")
+    marked = tagged.join(materialize(repeated, "repeated_keys"), key, "left").select(*df.columns, "_row", "_kept")
+    first = has_key & (F.col("_kept").isNull() | (F.col("_kept") == F.col("_row")))
+    return marked.filter(first).drop("_row", "_kept"), marked.filter(~first).drop("_row", "_kept")
 
 
 def with_tracker_defaults(rows: DataFrame) -> DataFrame:
