@@ -10,31 +10,37 @@ context, each word has its count plus one.
 
 Every run of up to DEPTH + 1 words seen ``LEAST_COUNT`` times takes part, so the
 tree grows with the corpus. It is a table: the log chance of a text is a sum of
-one weight per run of words in it, and the runs of the texts are joined to their
-weights. Tasks hold only two things of bounded size: the weights of the most
-frequent runs, which would crowd the join, and a sieve that leaves out most runs
-without a weight. Neither changes a score.
+one weight per run of words in it, and the runs of the texts meet their weights
+by code. Runs are dealt into buckets by code and travel as packed arrays, one row
+per bucket, so neither counting nor scoring handles a row per run. Tasks hold only
+two things of bounded size: the weights of the most frequent runs, which would
+crowd the buckets, and a sieve that leaves out most runs without a weight. Neither
+changes a score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.store import materialize
-from .text import canonical_bytes, shingle_hashes
+from ..sources.store import discard, freed_shuffles, materialize
+from .text import canonical_bytes, rows_of, shingle_hashes
 
 DEPTH = 2
 LEAST_COUNT = 2  # times a run of words must occur to be told from chance
 DISCOUNT = 0.5  # taken off each successor's count for those not stored
-HELD_SHARE = 2e-6  # runs with this share of all words are held by every task: (DEPTH + 1) / HELD_SHARE at most
+HELD_SHARE = 5e-7  # runs with this share of all words are held by every task: (DEPTH + 1) / HELD_SHARE at most
 CHUNK_BYTES = 2_000_000
 TALLY_SIZE = 2_000_000  # distinct runs a task counts before passing them on
 SIEVE_BITS = 27
+BUCKET_BITS = 10
+PREFIX_BITS = 20
 
 END = 0x1F3D5B79A2C4E6F1  # code of the end of a text, and of what stands before its first word
 
@@ -106,30 +112,54 @@ def runs(words: np.ndarray, n_words: np.ndarray) -> tuple[list[np.ndarray], np.n
     return by_depth, place
 
 
-def counted(texts: DataFrame, names: list[str], rows_of: Callable[[np.ndarray, np.ndarray], list[np.ndarray]]) -> DataFrame:
-    """``names`` and ``n``: how often each row that ``rows_of`` draws from a chunk occurs in column ``text``.
+def packed(codes: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per ``bucket`` of the sorted ``codes``, with the bytes of each column's values there."""
+    bucket = codes >> (64 - BUCKET_BITS)
+    starts = np.flatnonzero(np.concatenate(([len(codes) > 0], bucket[1:] != bucket[:-1])))
+    arrays = [pa.array(bucket[starts], pa.int32())]
+    for column in columns.values():
+        offsets = (np.append(starts, len(codes)) * column.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(column))]
+        arrays.append(pa.Array.from_buffers(pa.binary(), len(starts), buffers))
+    return pa.RecordBatch.from_arrays(arrays, names=["bucket", *columns])
 
-    ``rows_of`` returns a code that tells the rows apart, and the columns called ``names`` unless the code is the only one.
+
+def counted(texts: DataFrame, names: list[str], rows_of_chunk: Callable[..., list[np.ndarray]], code_of: Callable[..., np.ndarray], least: int) -> DataFrame:
+    """``names`` and ``n``: how often each row that ``rows_of_chunk`` draws from a chunk occurs in column ``text``, if ``least`` times.
+
+    ``rows_of_chunk`` returns the columns called ``names``, and ``code_of`` makes of them a code that tells the rows apart.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
 
         def flush() -> Iterator[pa.RecordBatch]:
-            columns = tally.merged()[-len(names) - 1 :]
+            columns = tally.merged()
             tally.parts = []
-            for at in range(0, len(columns[0]) if columns else 0, 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], names=[*names, "n"])
+            if columns:
+                yield packed(columns[0], dict(zip([*names, "n"], columns[1:], strict=True)))
 
         for batch in batches:
             for chunk in word_chunks(batch.column("text").to_pylist()):
-                tally.add(rows_of(*chunk))
+                columns = rows_of_chunk(*chunk)
+                tally.add([code_of(*columns), *columns])
                 if len(tally.parts[0][0]) > TALLY_SIZE:
                     yield from flush()
         yield from flush()
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(rows_of(batches, "bucket", *names, "n"), key=lambda row: row[0]):
+            *columns, n = (np.frombuffer(b"".join(parts), np.int64) for parts in list(zip(*rows, strict=True))[1:])
+            tally = Tally()
+            tally.parts = [[code_of(*columns), *columns, n]]
+            found = tally.merged()[1:]
+            often = found[-1] >= least
+            yield pa.RecordBatch.from_arrays([pa.array(c[often]) for c in found], names=[*names, "n"])
+
+    parts = ", ".join(f"{name} binary" for name in [*names, "n"])
     schema = ", ".join(f"{name} long" for name in [*names, "n"])
-    return texts.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    dealt = texts.select("text").mapInArrow(count, f"bucket int, {parts}").repartition("bucket")
+    return dealt.sortWithinPartitions("bucket").mapInArrow(merge, schema)
 
 
 def sieve(codes: DataFrame) -> np.ndarray:
@@ -146,6 +176,21 @@ def passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return (bits[(codes & ((1 << SIEVE_BITS) - 1)) >> 6] >> (codes & 63)) & 1 == 1
 
 
+def first_places(ordered: np.ndarray) -> np.ndarray:
+    """Where in ``ordered`` codes the values with the same first PREFIX_BITS bits begin."""
+    return np.searchsorted(ordered, np.arange(-(1 << PREFIX_BITS - 1), 1 << PREFIX_BITS - 1) << (64 - PREFIX_BITS))
+
+
+def places(ordered: np.ndarray, first: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The place of the first value in ``ordered`` that is not below each code; the last value is the greatest there is."""
+    at = first[(codes >> (64 - PREFIX_BITS)) + (1 << PREFIX_BITS - 1)]
+    left = np.flatnonzero(ordered[at] < codes)
+    while len(left):
+        at[left] += 1
+        left = left[ordered[at[left]] < codes[left]]
+    return at
+
+
 def _longer_runs(texts: DataFrame, below: DataFrame, depth: int) -> DataFrame:
     """``(context, shorter, n)`` of the runs of depth + 1 words seen LEAST_COUNT times; ``below`` has those one word shorter."""
     bits = texts.sparkSession.sparkContext.broadcast(sieve(below))
@@ -155,25 +200,25 @@ def _longer_runs(texts: DataFrame, below: DataFrame, depth: int) -> DataFrame:
         by_depth, place = runs(words, n_words)
         frequent = passes(bits.value, by_depth[depth - 1])
         ends = np.flatnonzero((place >= depth) & frequent & np.concatenate(([False], frequent[:-1])))
-        return [by_depth[depth][ends], by_depth[depth - 1][ends - 1], by_depth[depth - 1][ends]]
+        return [by_depth[depth - 1][ends - 1], by_depth[depth - 1][ends]]
 
-    return counted(texts, ["context", "shorter"], rows).filter(F.col("n") >= LEAST_COUNT)
+    return counted(texts, ["context", "shorter"], rows, lambda context, shorter: _turned(context, depth) ^ shorter, LEAST_COUNT)
 
 
-def grow(texts: DataFrame, words: DataFrame, total: int, scale: int) -> DataFrame:
-    """``(code, n, weight)``: what each run of words adds to the log10 chance of a text that holds it, beside its single words.
+def grow(texts: DataFrame, words: DataFrame, total: int, scale: int) -> list[DataFrame]:
+    """Written tables with ``(code, n, weight)``: what each run of words adds to the log10 chance of a text that holds it, beside its single words.
 
     ``words`` has the count ``n`` of each ``code``, the end mark's included.
     """
     n = F.col("n")
     below = words.filter(n >= LEAST_COUNT).select("code", "n", (n / total).alias("share"), ((n + 1) / scale).alias("chance"))
-    weights = []
+    weights, written = [], []
     for depth in range(1, DEPTH + 1):
         contexts = below.select(F.col("code").alias("context"), F.col("n").alias("all"))
         shorter = below.select(F.col("code").alias("shorter"), F.col("share").alias("expected"), F.col("chance").alias("otherwise"))
         stored = _longer_runs(texts, below, depth).join(shorter, "shorter").join(contexts, "context")
         stored = stored.withColumn("share", n / F.col("all")).withColumn("own", (n - DISCOUNT) / F.col("all"))
-        stored = materialize(stored, "successors")
+        stored = materialize(stored.select("context", "shorter", "n", "all", "share", "own", "expected", "otherwise"), "successors")
         # Likelihood gained over the shorter suffix, all other successors taken together, against a price per successor.
         left, left_expected = (F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("share", "expected"))
         gain = F.sum(n * F.log(F.col("share") / F.col("expected"))) + F.first("all") * left * F.log(left / left_expected)
@@ -190,13 +235,14 @@ def grow(texts: DataFrame, words: DataFrame, total: int, scale: int) -> DataFram
             F.log10(F.col("own") / (F.col("onward") * F.col("otherwise"))).alias("weight"),
         )
         below = materialize(level, "runs")
+        discard(stored)
         # A word after a retained context passes through it once; being stored there replaces the shorter suffix's chance.
-        weights.append(retained.select(F.col("context").alias("code"), "n", F.log10("onward").alias("weight")))
-        weights.append(below.filter("weight is not null").select("code", "n", "weight"))
-    every = weights[0]
-    for part in weights[1:]:
-        every = every.unionByName(part)
-    return every
+        passed = retained.select(F.col("context").alias("code"), "n", F.log10("onward").alias("weight"))
+        weights.append(materialize(passed.unionByName(below.filter("weight is not null").select("code", "n", "weight")), "weights"))
+        discard(retained)
+        written.append(below)
+    discard(*written)
+    return weights
 
 
 def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -209,6 +255,11 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     their end mark. A null ``training`` counts as false. Repeated rows count and are
     scored each time. Other columns are ignored.
     """
+    with freed_shuffles(documents.sparkSession):
+        return _scored(documents, training, id_column, text_column)
+
+
+def _scored(documents: DataFrame, training: Column, id_column: str, text_column: str) -> DataFrame:
     spark = documents.sparkSession
     source = documents.select(
         F.col(id_column).alias("id"),
@@ -218,73 +269,147 @@ def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id
     learnt = source.filter("training")
     n_texts = learnt.count()
     ends = spark.range(1).select(F.lit(END).alias("code"), F.lit(n_texts).cast("long").alias("n")).filter("n > 0")
-    words = materialize(counted(learnt, ["code"], lambda words, _: [words]).unionByName(ends), "word-counts")
+    words = counted(learnt, ["code"], lambda words, _: [words], lambda code: code, 1).unionByName(ends)
+    words = materialize(words, "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + distinct + 1
-    by_word = F.log10(F.col("n") + 1)
-    single = words.select("code", "n", by_word.alias("by_word"), by_word.alias("by_tree"), F.lit(1).alias("known"))
+    single = words.select("code", "n", F.log10(F.col("n") + 1).alias("weight"), F.lit(True).alias("is_word"))
     longer = grow(learnt, words, max(total, 1), scale)
-    longer = longer.select("code", "n", F.lit(0.0).alias("by_word"), F.col("weight").alias("by_tree"), F.lit(0).alias("known"))
-    sums = [F.sum(c).alias(c) for c in ("by_word", "by_tree", "known")]
-    weights = materialize(single.unionByName(longer).groupBy("code").agg(F.max("n").alias("n"), *sums), "weights")
+    weights = reduce(DataFrame.unionByName, [single, *(part.withColumn("is_word", F.lit(False)) for part in longer)])
     often = F.col("n") >= HELD_SHARE * total
-    held = weights.filter(often).toArrow().to_pandas().sort_values("code")
+    of_word = F.when(F.col("is_word"), F.col("weight")).otherwise(0.0)
+    held = weights.filter(often).groupBy("code").agg(F.sum(of_word).alias("by_word"), F.sum("weight").alias("by_tree"), F.sum(F.col("is_word").cast("int")).alias("known"))
+    held = held.toArrow().to_pandas().sort_values("code")
     # The last row is for runs that are not held.
     table = np.vstack((held[["by_word", "by_tree", "known"]].to_numpy(float), np.zeros((1, 3))))
     seldom = weights.filter(~often)
-    model = spark.sparkContext.broadcast((held["code"].to_numpy(np.int64), table, sieve(seldom.filter("known = 0"))))
+    held_codes = np.append(held["code"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    model = spark.sparkContext.broadcast((held_codes, first_places(held_codes), table, sieve(seldom.filter("not is_word"))))
+
+    kind = source.schema["id"].dataType.simpleString()
+    text_row = f"id {kind}, training boolean, row_no long, n_tokens long, by_word double, by_tree double, known double"
+    text_columns = ["id", "training", "row_no", "n_tokens", "by_word", "by_tree", "known"]
+
+    def deal_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, weight = (batch.column(c).to_numpy() for c in ("code", "weight"))
+            is_word = batch.column("is_word").to_numpy(zero_copy_only=False)
+            order = np.argsort(codes)
+            yield packed(codes[order], {"codes": codes[order], "weights": weight[order], "is_word": is_word[order]})
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_codes, table, bits = model.value
+        """A row per text with what the held runs add up to, and rows per bucket with the other runs and their texts."""
+        held_codes, first, table, bits = model.value
+        names = [*text_columns, "bucket", "role", "codes", "owners"]
         for batch in batches:
             done = 0
             for words, n_words in word_chunks(batch.column("text").to_pylist()):
                 by_depth, place = runs(words, n_words)
-                text_no = np.repeat(np.arange(len(n_words)), n_words + 2)
+                text_no = np.repeat(np.arange(len(n_words), dtype=np.int32), n_words + 2)
                 sums, others, owners = np.zeros((3, len(n_words))), [], []
                 for depth, codes in enumerate(by_depth):
                     inside = place >= max(depth, 1)
                     codes, owner = codes[inside], text_no[inside]
-                    at = np.searchsorted(held_codes, codes)
-                    at[at == len(held_codes)] = 0
-                    is_held = held_codes[at] == codes if len(held_codes) else np.zeros(len(codes), dtype=bool)
+                    at = places(held_codes, first, codes)
+                    is_held = (held_codes[at] == codes) & (at < len(table) - 1)
                     at[~is_held] = len(table) - 1
                     sums += [np.bincount(owner, column[at], len(n_words)) for column in table.T]
                     joined = ~is_held & (passes(bits, codes) if depth else True)
                     others.append(codes[joined])
                     owners.append(owner[joined])
-                owner = np.concatenate(owners)
-                offsets = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(n_words)))))
-                others = np.concatenate(others)[np.argsort(owner, kind="stable")]
                 rows = batch.slice(done, len(n_words))
                 done += len(n_words)
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column(c) for c in ("id", "training", "row_no")]
-                    + [pa.array(n_words + 1), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(others))],
-                    names=["id", "training", "row_no", "n_tokens", "by_word", "by_tree", "known", "others"],
-                )
-
-    kind = source.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, training boolean, row_no long, n_tokens long, by_word double, by_tree double, known double, others array<long>"
-    scored = materialize(source.withColumn("row_no", F.monotonically_increasing_id()).mapInArrow(score, schema), "scores")
-    others = (
-        scored.select("row_no", F.explode("others").alias("code"))
-        .join(seldom.drop("n"), "code")
-        .groupBy("row_no")
-        .agg(*[F.sum(c).alias(f"more_{c}") for c in ("by_word", "by_tree", "known")])
-    )
+                row_no = rows.column("row_no").to_numpy()
+                n = len(row_no)
+                texts = [rows.column("id"), rows.column("training"), rows.column("row_no"), pa.array(n_words + 1), *map(pa.array, sums)]
+                bucket = pa.array(row_no % (1 << BUCKET_BITS) - (1 << BUCKET_BITS - 1), pa.int32())
+                empty = [pa.nulls(n, pa.binary())] * 2
+                yield pa.RecordBatch.from_arrays([*texts, bucket, pa.array(np.full(n, 2, np.int32)), *empty], names=names)
+                others, owners = np.concatenate(others), np.concatenate(owners)
+                order = np.argsort(others)
+                others, owners = others[order], owners[order].astype(np.min_scalar_type(n))
+                dealt = packed(others, {"codes": others, "owners": owners})
+                n = dealt.num_rows
+                # Row numbers are consecutive within a batch, so the first one and the places of the texts tell them.
+                texts = [pa.nulls(n, c.type) for c in texts]
+                texts[2] = pa.array(np.full(n, row_no[0]))
+                role = pa.array(np.ones(n, np.int32))
+                yield pa.RecordBatch.from_arrays([*texts, dealt.column("bucket"), role, dealt.column("codes"), dealt.column("owners")], names=names)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows per text as they are, and further rows with what the runs of each bucket add to texts."""
+        texts: list[pa.RecordBatch] = []
+        id_type = None
+        sums: list[np.ndarray] = []
+
+        def dealt() -> Iterator[tuple]:
+            nonlocal id_type
+            for batch in batches:
+                id_type = batch.schema.field("id").type
+                is_text = pa.array(batch.column("role").to_numpy() == 2)
+                texts.append(batch.filter(is_text).select(text_columns))
+                others = batch.filter(pa.array(batch.column("role").to_numpy() < 2))
+                yield from rows_of([others], "bucket", "role", "row_no", "codes", "weights", "is_word", "owners")
+
+        def merged() -> np.ndarray:
+            """Columns row_no, by_word, by_tree and known, one entry per text."""
+            row_no = np.concatenate([s[0] for s in sums])
+            found, at = np.unique(row_no, return_inverse=True)
+            return [found, *(np.bincount(at, np.concatenate([s[i] for s in sums]), len(found)) for i in (1, 2, 3))]
 
-    def whole(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0))
+        def flush() -> Iterator[pa.RecordBatch]:
+            row_no, *columns = merged()
+            n = len(row_no)
+            nothing = [pa.nulls(n, id_type), pa.nulls(n, pa.bool_()), pa.array(row_no), pa.nulls(n, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*nothing, *map(pa.array, columns)], names=text_columns)
+            sums.clear()
+
+        for _, rows in groupby(dealt(), key=lambda row: row[0]):
+            rows = list(rows)
+            known = [r for r in rows if r[1] == 0]
+            asked = [r for r in rows if r[1] == 1]
+            if known and asked:
+                codes, weight, is_word = (
+                    np.frombuffer(b"".join(r[i] for r in known), kind) for i, kind in ((3, np.int64), (4, np.float64), (5, np.bool_))
+                )
+                codes, at = np.unique(codes, return_inverse=True)
+                by_word, by_tree = (np.bincount(at, w, len(codes)) for w in (weight * is_word, weight))
+                is_word = np.bincount(at, is_word, len(codes))
+                wanted = np.frombuffer(b"".join(r[3] for r in asked), np.int64)
+                sizes = [len(r[3]) // 8 for r in asked]
+                owners = [np.frombuffer(r[6], f"u{len(r[6]) // n}") + np.int64(r[2]) for r, n in zip(asked, sizes, strict=True)]
+                at = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+                found = codes[at] == wanted
+                at = at[found]
+                sums.append([np.concatenate(owners)[found], by_word[at], by_tree[at], is_word[at]])
+                if sum(len(s[0]) for s in sums[1:]) > TALLY_SIZE:
+                    sums[:] = [merged()]
+                    if len(sums[0][0]) > TALLY_SIZE:
+                        yield from flush()
+            yield from texts
+            texts.clear()
+        yield from texts
+        if sums:
+            yield from flush()
+
+    numbered = source.withColumn("row_no", F.monotonically_increasing_id())
+    asked = numbered.mapInArrow(score, f"{text_row}, bucket int, role int, codes binary, owners binary")
+    dealt = seldom.select("code", "weight", "is_word").mapInArrow(deal_weights, "bucket int, codes binary, weights binary, is_word binary")
+    dealt = dealt.withColumn("role", F.lit(0)).unionByName(asked, allowMissingColumns=True)
+    added = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, text_row)
+    sums = [F.sum(c).alias(c) for c in ("by_word", "by_tree", "known")]
+    firsts = [F.first(c, ignorenulls=True).alias(c) for c in ("id", "training", "n_tokens")]
+    scored = materialize(added.groupBy("row_no").agg(*firsts, *sums), "scores")
+    discard(words, *longer)
 
     # Single words weigh log10 of their count plus one; each is over the scale.
     over = F.col("n_tokens") * float(np.log10(scale))
-    return scored.join(others, "row_no", "left").select(
+    return scored.select(
         F.col("id").alias(id_column),
         "training",
         "n_tokens",
-        whole("known").cast("long").alias("n_known"),
+        F.col("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (whole("by_word") - over).alias("word_score"),
-        (whole("by_tree") - over).alias("score"),
+        (F.col("by_word") - over).alias("word_score"),
+        (F.col("by_tree") - over).alias("score"),
     )
