@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import math
 import random
 
 import pytest
@@ -49,6 +50,19 @@ def test_free_drivers_across_the_date_line_and_the_pole(spark):
     assert names[5] == []
 
 
+def test_pickups_look_in_few_cubes_and_miss_no_one_near(spark):
+    rng = random.Random(8)
+    places = [(i, rng.uniform(-90, 90), rng.uniform(-180, 180)) for i in range(300)] + [(300, 90.0, 0.0), (301, 0.0, 180.0), (302, 0.0, 0.0)]
+    frame = spark.createDataFrame(places, "id int, lat double, lon double")
+    width = 0.25
+    around = drivers._with_cubes_around(frame, "lat", "lon", width)
+    stands = frame.select(F.col("id").alias("other"), drivers._cube_of("lat", "lon", width).alias("cube"))
+    met = {(r["id"], r["other"]) for r in around.join(stands, "cube").select("id", "other").collect()}
+    point = {i: [math.cos(math.radians(a)) * math.cos(math.radians(b)), math.cos(math.radians(a)) * math.sin(math.radians(b)), math.sin(math.radians(a))] for i, a, b in places}
+    assert {(i, j) for i in point for j in point if math.dist(point[i], point[j]) < width / 2 - 1e-9} <= met
+    assert around.count() <= 8 * len(places)
+
+
 def test_overlaps_are_counted_like_pairs(spark):
     rng = random.Random(3)
     rows, spans = [], []
