@@ -38,6 +38,9 @@ DISCOUNT = 0.5  # taken off each successor's count for those not stored
 HELD_SHARE = 5e-7  # runs with this share of all words are held by every task: (DEPTH + 1) / HELD_SHARE at most
 CHUNK_BYTES = 2_000_000
 TALLY_SIZE = 2_000_000  # distinct runs a task counts before passing them on
+DEALT_ROWS = 500_000  # rows packed together
+PORTIONS = 3  # the runs of one portion of the texts at a time travel to their weights
+SCORING_TASKS = 32  # each sends a sum for every text it meets, so their number does not grow with the corpus
 SIEVE_BITS = 27
 BUCKET_BITS = 10
 PREFIX_BITS = 20
@@ -88,12 +91,6 @@ def _turned(codes: np.ndarray, depth: int) -> np.ndarray:
     return ((bits << np.uint64(11 * depth)) | (bits >> np.uint64(64 - 11 * depth))).view(np.int64)
 
 
-def _run_code(depth: int) -> Column:
-    """The code of a run, from those of its ``context`` (all but the last word) and ``shorter`` (all but the first)."""
-    turned = F.shiftleft("context", 11 * depth).bitwiseOR(F.shiftrightunsigned("context", 64 - 11 * depth))
-    return turned.bitwiseXOR(F.col("shorter"))
-
-
 def runs(words: np.ndarray, n_words: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """By depth, the code of the run of depth + 1 words that ends at each place; and the places' numbers in their texts.
 
@@ -205,44 +202,120 @@ def _longer_runs(texts: DataFrame, below: DataFrame, depth: int) -> DataFrame:
     return counted(texts, ["context", "shorter"], rows, lambda context, shorter: _turned(context, depth) ^ shorter, LEAST_COUNT)
 
 
+def dealt(rows: DataFrame) -> DataFrame:
+    """The numbers in ``rows`` as packed arrays: a row per ``bucket`` of the codes in the first column, and per DEALT_ROWS rows."""
+    names = rows.columns
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.RecordBatch] = []
+
+        def flush() -> pa.RecordBatch:
+            columns = {c: np.concatenate([p.column(c).to_numpy(zero_copy_only=False) for p in parts]) for c in names}
+            codes = columns[names[0]]
+            order = np.argsort(codes)
+            return packed(codes[order], {name: column[order] for name, column in columns.items()})
+
+        for batch in batches:
+            parts.append(batch)
+            if sum(p.num_rows for p in parts) >= DEALT_ROWS:
+                yield flush()
+                parts.clear()
+        if parts:
+            yield flush()
+
+    return rows.mapInArrow(deal, ", ".join(["bucket int", *(f"{name} binary" for name in names)]))
+
+
+def matched(asked: DataFrame, known: DataFrame, combine: Callable[..., dict[str, pa.Array]], schema: str) -> DataFrame:
+    """Joins ``asked`` with ``known``, whose codes differ, on their first columns, by buckets of packed arrays.
+
+    ``combine`` gets the columns of the rows of a bucket of ``asked`` that are known, where
+    each is found in ``known``, and the columns of ``known``. It returns columns as in ``schema``.
+    """
+    kinds = [[np.float64 if kind == "double" else np.int64 for _, kind in side.dtypes] for side in (asked, known)]
+    asked, known = (side.toDF(*[f"{name}_{i}" for i in range(len(side.columns))]) for side, name in ((asked, "asked"), (known, "known")))
+    names = [*asked.columns, *known.columns]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, rows in groupby(rows_of(batches, "bucket", *names), key=lambda row: row[0]):
+            rows, found = list(rows), []
+            for first, own in ((1, kinds[0]), (1 + len(kinds[0]), kinds[1])):
+                held = [row for row in rows if row[first] is not None]
+                found.append([np.frombuffer(b"".join([row[first + i] for row in held]), kind) for i, kind in enumerate(own)])
+            wanted, there = found
+            if len(wanted[0]) and len(there[0]):
+                order = np.argsort(there[0])
+                there = [column[order] for column in there]
+                at = np.minimum(np.searchsorted(there[0], wanted[0]), len(order) - 1)
+                same = there[0][at] == wanted[0]
+                yield pa.RecordBatch.from_pydict(combine([column[same] for column in wanted], at[same], there))
+
+    both = dealt(asked).unionByName(dealt(known), allowMissingColumns=True)
+    return both.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(join, schema)
+
+
+def _weigh(depth: int) -> Callable[..., dict[str, pa.Array]]:
+    """Weighs the successors of each context, and keeps the contexts that tell more than chance explains."""
+
+    def weigh(successors: list[np.ndarray], at: np.ndarray, contexts: list[np.ndarray]) -> dict[str, pa.Array]:
+        context, shorter, n, expected, otherwise = successors
+        codes, n_context = contexts
+        of = n_context[at]
+        share, own = n / of, (n - DISCOUNT) / of
+
+        def summed(values: np.ndarray) -> np.ndarray:
+            return np.bincount(at, values, len(codes))
+
+        # Likelihood gained over the shorter suffix, all other successors taken together, against a price per successor.
+        left, left_expected = (np.maximum(1 - summed(x), 1e-9) for x in (share, expected))
+        gain = summed(n * np.log(share / expected)) + n_context * left * np.log(left / left_expected)
+        onward = (1 - summed(own)) / np.maximum(1 - summed(otherwise), 1e-9)
+        retained = gain > np.bincount(at, minlength=len(codes))
+        stored, none = retained[at], np.zeros(np.count_nonzero(retained))
+        # A word after a retained context passes through it once; being stored there replaces the shorter suffix's chance.
+        weight = np.where(stored, np.log10(own / (onward[at] * otherwise)), 0)
+        is_context = np.repeat([False, True], [len(n), len(none)])
+        return {
+            "code": pa.array(np.concatenate((_turned(context, depth) ^ shorter, codes[retained]))),
+            "n": pa.array(np.concatenate((n, n_context[retained]))),
+            "share": pa.array(np.concatenate((share, none)), mask=is_context),
+            "chance": pa.array(np.concatenate((np.where(stored, own, otherwise), none)), mask=is_context),
+            "weight": pa.array(np.concatenate((weight, np.log10(onward[retained]))), mask=np.concatenate((~stored, none > 0))),
+        }
+
+    return weigh
+
+
+def _expect(runs: list[np.ndarray], at: np.ndarray, below: list[np.ndarray]) -> dict[str, pa.Array]:
+    """Adds to runs what their next shorter suffixes say of the last word."""
+    shorter, context, n = runs
+    _, share, chance = below
+    columns = {"context": context, "shorter": shorter, "n": n, "expected": share[at], "otherwise": chance[at]}
+    return {name: pa.array(column) for name, column in columns.items()}
+
+
 def grow(texts: DataFrame, words: DataFrame, total: int, scale: int) -> list[DataFrame]:
     """Written tables with ``(code, n, weight)``: what each run of words adds to the log10 chance of a text that holds it, beside its single words.
 
-    ``words`` has the count ``n`` of each ``code``, the end mark's included.
+    ``words`` has the count ``n`` of each ``code``, the end mark's included. Rows without a weight add nothing.
     """
     n = F.col("n")
     below = words.filter(n >= LEAST_COUNT).select("code", "n", (n / total).alias("share"), ((n + 1) / scale).alias("chance"))
-    weights, written = [], []
+    levels = []
+    # Each step is written before the next one starts, so that only one step's shuffle files exist at a time.
     for depth in range(1, DEPTH + 1):
-        contexts = below.select(F.col("code").alias("context"), F.col("n").alias("all"))
-        shorter = below.select(F.col("code").alias("shorter"), F.col("share").alias("expected"), F.col("chance").alias("otherwise"))
-        stored = _longer_runs(texts, below, depth).join(shorter, "shorter").join(contexts, "context")
-        stored = stored.withColumn("share", n / F.col("all")).withColumn("own", (n - DISCOUNT) / F.col("all"))
-        stored = materialize(stored.select("context", "shorter", "n", "all", "share", "own", "expected", "otherwise"), "successors")
-        # Likelihood gained over the shorter suffix, all other successors taken together, against a price per successor.
-        left, left_expected = (F.greatest(1 - F.sum(c), F.lit(1e-9)) for c in ("share", "expected"))
-        gain = F.sum(n * F.log(F.col("share") / F.col("expected"))) + F.first("all") * left * F.log(left / left_expected)
-        onward = (1 - F.sum("own")) / F.greatest(1 - F.sum("otherwise"), F.lit(1e-9))
-        retained = stored.groupBy("context").agg(
-            gain.alias("gain"), F.count("*").alias("kinds"), onward.alias("onward"), F.first("all").alias("n")
-        )
-        retained = materialize(retained.filter("gain > kinds").select("context", "onward", "n"), "contexts")
-        level = stored.join(retained.select("context", "onward"), "context", "left").select(
-            _run_code(depth).alias("code"),
-            "n",
-            "share",
-            F.when(F.col("onward").isNull(), F.col("otherwise")).otherwise(F.col("own")).alias("chance"),
-            F.log10(F.col("own") / (F.col("onward") * F.col("otherwise"))).alias("weight"),
-        )
-        below = materialize(level, "runs")
-        discard(stored)
-        # A word after a retained context passes through it once; being stored there replaces the shorter suffix's chance.
-        passed = retained.select(F.col("context").alias("code"), "n", F.log10("onward").alias("weight"))
-        weights.append(materialize(passed.unionByName(below.filter("weight is not null").select("code", "n", "weight")), "weights"))
-        discard(retained)
-        written.append(below)
-    discard(*written)
-    return weights
+        found = materialize(_longer_runs(texts, below, depth).select("shorter", "context", "n"), "runs")
+        schema = "context long, shorter long, n long, expected double, otherwise double"
+        successors = materialize(matched(found, below.select("code", "share", "chance"), _expect, schema), "successors")
+        discard(found)
+        level = matched(successors, below.select("code", "n"), _weigh(depth), "code long, n long, share double, chance double, weight double")
+        if depth == DEPTH:
+            level = level.filter("weight is not null").select("code", "n", "weight")
+        levels.append(materialize(level, "weights"))
+        discard(successors)
+        if depth < DEPTH:
+            below = levels[-1].filter("chance is not null").select("code", "n", "share", "chance")
+    return levels
 
 
 def score_texts(documents: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -275,7 +348,8 @@ def _scored(documents: DataFrame, training: Column, id_column: str, text_column:
     scale = total + distinct + 1
     single = words.select("code", "n", F.log10(F.col("n") + 1).alias("weight"), F.lit(True).alias("is_word"))
     longer = grow(learnt, words, max(total, 1), scale)
-    weights = reduce(DataFrame.unionByName, [single, *(part.withColumn("is_word", F.lit(False)) for part in longer)])
+    longer_weights = [level.filter("weight is not null").select("code", "n", "weight", F.lit(False).alias("is_word")) for level in longer]
+    weights = reduce(DataFrame.unionByName, [single, *longer_weights])
     often = F.col("n") >= HELD_SHARE * total
     of_word = F.when(F.col("is_word"), F.col("weight")).otherwise(0.0)
     held = weights.filter(often).groupBy("code").agg(F.sum(of_word).alias("by_word"), F.sum("weight").alias("by_tree"), F.sum(F.col("is_word").cast("int")).alias("known"))
@@ -285,18 +359,13 @@ def _scored(documents: DataFrame, training: Column, id_column: str, text_column:
     seldom = weights.filter(~often)
     held_codes = np.append(held["code"].to_numpy(np.int64), np.iinfo(np.int64).max)
     model = spark.sparkContext.broadcast((held_codes, first_places(held_codes), table, sieve(seldom.filter("not is_word"))))
+    seldom = materialize(dealt(seldom.select(F.col("code").alias("codes"), F.col("weight").alias("weights"), "is_word")), "seldom")
+    discard(words, *longer)
 
     kind = source.schema["id"].dataType.simpleString()
     text_row = f"id {kind}, training boolean, row_no long, n_tokens long, by_word double, by_tree double, known double"
     text_columns = ["id", "training", "row_no", "n_tokens", "by_word", "by_tree", "known"]
 
-    def deal_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, weight = (batch.column(c).to_numpy() for c in ("code", "weight"))
-            is_word = batch.column("is_word").to_numpy(zero_copy_only=False)
-            order = np.argsort(codes)
-            yield packed(codes[order], {"codes": codes[order], "weights": weight[order], "is_word": is_word[order]})
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per text with what the held runs add up to, and rows per bucket with the other runs and their texts."""
         held_codes, first, table, bits = model.value
@@ -392,15 +461,17 @@ def _scored(documents: DataFrame, training: Column, id_column: str, text_column:
         if sums:
             yield from flush()
 
-    numbered = source.withColumn("row_no", F.monotonically_increasing_id())
-    asked = numbered.mapInArrow(score, f"{text_row}, bucket int, role int, codes binary, owners binary")
-    dealt = seldom.select("code", "weight", "is_word").mapInArrow(deal_weights, "bucket int, codes binary, weights binary, is_word binary")
-    dealt = dealt.withColumn("role", F.lit(0)).unionByName(asked, allowMissingColumns=True)
-    added = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, text_row)
     sums = [F.sum(c).alias(c) for c in ("by_word", "by_tree", "known")]
     firsts = [F.first(c, ignorenulls=True).alias(c) for c in ("id", "training", "n_tokens")]
-    scored = materialize(added.groupBy("row_no").agg(*firsts, *sums), "scores")
-    discard(words, *longer)
+    portions = []
+    for portion in range(PORTIONS):
+        texts = source.filter(F.pmod(F.xxhash64("id", "text"), F.lit(PORTIONS)) == portion).withColumn("row_no", F.monotonically_increasing_id())
+        asked = texts.mapInArrow(score, f"{text_row}, bucket int, role int, codes binary, owners binary")
+        both = seldom.withColumn("role", F.lit(0)).unionByName(asked, allowMissingColumns=True)
+        added = both.repartition(SCORING_TASKS, "bucket").sortWithinPartitions("bucket").mapInArrow(add_up, text_row)
+        portions.append(materialize(added.groupBy("row_no").agg(*firsts, *sums), "scores"))
+    scored = reduce(DataFrame.unionByName, portions)
+    discard(seldom)
 
     # Single words weigh log10 of their count plus one; each is over the scale.
     over = F.col("n_tokens") * float(np.log10(scale))
