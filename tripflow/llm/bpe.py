@@ -1,8 +1,7 @@
 """Byte-pair encoding and decoding with a public byte-level vocabulary.
 
-Every word starts at a blank that a non-space follows, so a text falls into
-units there, and each distinct unit is split into words and encoded once. A
-task encodes the distinct words of its texts together. An index maps each
+A text is split into words by the vocabulary's rule, and each distinct word is
+encoded once. A task encodes the distinct words of its texts together. An index maps each
 mergeable pair of symbols to all its positions in those words; the pairs'
 ranks are taken in ascending order, every position of a rank is merged at
 once, and the lists of the neighbouring pairs are updated. A merge can only
@@ -27,10 +26,12 @@ from pyspark.sql import functions as F
 from .text import free_name
 
 CHUNK_CHARS = 4_000_000  # text held as separate words at a time
-REMEMBERED_UNITS = 250_000
-UNIT_START = re.compile(r"(?= \S)")
-# The byte-level splitting rule, for ASCII text alone; other text goes through the library's splitter.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+REMEMBERED_WORDS = 250_000
+DECODED_ROWS = 1_000  # decoded together
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# The byte-level splitting rule, for Latin text alone; other text goes through the library's splitter.
+LATIN_WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+", re.ASCII)
+LATIN = re.compile(rf"[\x00-\x7F{LETTERS}\u2010-\u2027\u2030-\u205E]*")
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
 
@@ -118,20 +119,39 @@ BYTE_OF |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not
 SPELLING = {b: c for c, b in BYTE_OF.items()}
 
 
+def joined(pieces: pa.Array, indices: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The ``pieces`` that ``indices`` names, put together from each of the ``offsets`` into ``indices`` to the next."""
+    taken = pieces.take(indices)
+    _, ends, data = taken.buffers()
+    ends = np.frombuffer(ends, np.int32)[taken.offset :] if len(taken) else np.zeros(1, np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(ends[offsets]), data or pa.py_buffer(b"")])
+
+
 class Decoder:
     """Turns packed ids back into text."""
 
     def __init__(self, definition: str):
         content = json.loads(definition)
         vocabulary, added = content["model"]["vocab"], content.get("added_tokens", [])
-        self.pieces: list[bytes] = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in added)]))
+        pieces: list[bytes] = [b""] * (1 + max([*vocabulary.values(), *(t["id"] for t in added)]))
         for token, number in vocabulary.items():
-            self.pieces[number] = bytes(BYTE_OF[c] for c in token) if all(c in BYTE_OF for c in token) else token.encode()
+            pieces[number] = bytes(BYTE_OF[c] for c in token) if all(c in BYTE_OF for c in token) else token.encode()
         for token in added:
-            self.pieces[token["id"]] = token["content"].encode()
-
-    def decode(self, packed: bytes | None) -> str:
-        return b"".join([self.pieces[i] for i in np.frombuffer(packed or b"", "<u4").tolist()]).decode(errors="replace")
+            pieces[token["id"]] = token["content"].encode()
+        self.pieces = pa.array(pieces, pa.binary())
+
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The text of each row of packed ids; invalid UTF-8 becomes U+FFFD, and null an empty text."""
+        out: list[pa.Array] = [pa.array([], pa.string())]
+        for start in range(0, len(packed), DECODED_ROWS):
+            rows = [ids or b"" for ids in packed[start : start + DECODED_ROWS].to_pylist()]
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in rows)])
+            texts = joined(self.pieces, pa.array(np.frombuffer(b"".join(rows), "<u4")), offsets)
+            try:
+                out.append(texts.cast(pa.string()))
+            except pa.ArrowInvalid:
+                out.append(pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string()))
+        return pa.concat_arrays(out)
 
 
 class Encoder:
@@ -153,27 +173,22 @@ class Encoder:
         self.added_pattern = re.compile(f"({'|'.join(longest_first)})") if added else None
         self.known: dict[str, bytes] = {}
 
-    def _units(self, text: str) -> list[str]:
-        """Parts of the text that are encoded independently of each other."""
-        if not self.added_pattern or not self.added_pattern.search(text):
-            return UNIT_START.split(text)
-        units = []
-        for i, part in enumerate(self.added_pattern.split(text)):
-            units += [part] if i % 2 else UNIT_START.split(part)
-        return units
-
-    def _words(self, unit: str) -> list[str]:
-        """The words of a unit in the vocabulary's spelling, one character per byte."""
-        if unit.isascii():
-            return [w.translate(SPELLING) for w in ASCII_WORDS.findall(unit)]
-        return [w for w, _ in self.split(unit)]
-
-    def _learn(self, units: set[str]) -> None:
-        """Encodes units not met before."""
-        words = [(unit, self._words(unit)) for unit in units]
-        distinct = list({w for _, parts in words for w in parts})
-        ids = dict(zip(distinct, self.merger.encode(distinct), strict=True))
-        self.known.update((unit, b"".join([ids[w] for w in parts])) for unit, parts in words)
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, which are encoded independently of each other."""
+        if self.added_pattern and self.added_pattern.search(text):
+            parts = enumerate(self.added_pattern.split(text))
+            return [word for i, part in parts for word in ([part] if i % 2 else self._split(part))]
+        return self._split(text)
+
+    def _split(self, text: str) -> list[str]:
+        if LATIN.fullmatch(text):
+            return LATIN_WORDS.findall(text)
+        return [text[start:end] for _, (start, end) in self.split(text)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encodes words not met before, in the vocabulary's spelling of one character per byte."""
+        spelt = [word.encode().decode("latin-1").translate(SPELLING) for word in words]
+        self.known.update(zip(words, self.merger.encode(spelt), strict=True))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text; none for null. Only a chunk of the texts is taken apart at a time."""
@@ -184,13 +199,13 @@ class Encoder:
             while at < len(texts) and size <= CHUNK_CHARS:
                 text = texts[at].as_py() or ""
                 size += len(text)
-                chunk.append(self._units(text))
+                chunk.append(self._words(text))
                 at += 1
-            if len(self.known) > REMEMBERED_UNITS:
+            if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
             self.known.update(self.added)
-            self._learn({unit for units in chunk for unit in units if unit not in self.known})
-            out += [b"".join([self.known[unit] for unit in units]) for units in chunk]
+            self._learn([word for word in set().union(*chunk) if word not in self.known])
+            out += [b"".join([self.known[word] for word in words]) for words in chunk]
         return pa.array(out, pa.binary())
 
 
@@ -217,8 +232,8 @@ def encode(
         decoder = Decoder(shared.value) if decoded_column else None
         for texts in batches:
             ids = encoder.encode(texts)
-            back = [decoder.decode(x.as_py()) for x in ids] if decoder else [None] * len(ids)
-            yield pa.StructArray.from_arrays([ids, pa.array(back, pa.string())], names=["ids", "decoded"])
+            back = decoder.decode(ids) if decoder else pa.nulls(len(ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, back], names=["ids", "decoded"])
 
     coded = free_name(documents, "coded")
     out = documents.withColumn(coded, F.arrow_udf(run, "ids binary, decoded string")(F.col(text_column).cast("string")))
@@ -233,6 +248,6 @@ def decode(encoded: DataFrame, definition: str, ids_column: str = "token_ids", t
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(shared.value)
         for packed in batches:
-            yield pa.array([decoder.decode(ids.as_py()) for ids in packed], pa.string())
+            yield decoder.decode(packed)
 
     return encoded.withColumn(text_column, F.arrow_udf(run, "string")(F.col(ids_column)))
