@@ -8,6 +8,7 @@ import pytest
 
 import plain
 from tripflow.llm import near_duplicates, shingle_join
+from tripflow.sources.store import list_dirs, work_dir
 
 ROWS = "doc_id long, text string, n long, prefix string"
 
@@ -67,3 +68,12 @@ def test_near_duplicates_of_a_large_group_with_texts_just_outside(spark):
     found = {r["doc_id"]: r["component_id"] for r in groups.collect()}
     assert [found[i] for i in range(len(texts))] == plain.components(texts)
     assert len(set(found.values())) > 5
+
+
+def test_prefixes_do_not_stay_on_disk(spark):
+    folder = work_dir(spark, "materialized/any").rsplit("/", 1)[0]
+    before = set(list_dirs(spark, folder))
+    assert check(spark, [f"a b c d e f g {i % 3}" for i in range(9)]) == 3
+    left = {name.rsplit("-", 1)[0] for name in set(list_dirs(spark, folder)) - before}
+    assert "classes" in left
+    assert not left & {"shingle-prefixes", "shared-shingles", "likely-pairs"}

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.store import materialize
+from ..sources.store import discard, freed_shuffles, materialize
 from .buckets import bucket_counts, bucket_of
 from .components import connected_components
 from .text import canonical_bytes, rows_of, shingle_hashes
@@ -166,6 +166,11 @@ def similarity_classes(
     others, a null id sorts last, and other columns are ignored. An empty table
     gives an empty result.
     """
+    with freed_shuffles(documents.sparkSession):
+        return _classes(documents, id_column, text_column, shingle_size, percent)
+
+
+def _classes(documents: DataFrame, id_column: str, text_column: str, shingle_size: int, percent: int) -> DataFrame:
     source = documents.select(
         F.col(id_column).cast("long").alias("id"),
         F.xxhash64(F.col(text_column)).alias("text_hash"),
@@ -204,20 +209,24 @@ def similarity_classes(
         same = F.col("w.id").eqNullSafe(F.col("s.id")) & (F.col("w.text_hash") == F.col("s.text_hash"))
         rows = source.alias("s").join(wanted, same).select("a", "share", "b", "text")
         rows = rows.repartition("a", "share").sortWithinPartitions("a", "share", F.asc_nulls_first("b"))
-        return rows.select("a", "b", "text").mapInArrow(_verify(shingle_size, percent), "a long, b long").distinct()
+        links = materialize(rows.select("a", "b", "text").mapInArrow(_verify(shingle_size, percent), "a long, b long").distinct(), "links")
+        discard(likely)
+        return links
 
     first = F.min("first").bitwiseAND(F.lit((1 << NODE_BITS) - 1)).alias("a")
     node_of_first = F.col("first").bitwiseAND(F.lit((1 << NODE_BITS) - 1))
     stars = entries.filter(node_of_first != F.col("node")).groupBy("node", "n").agg(first).join(sizes.toDF("a", "n_a"), "a")
     stars = stars.filter(close_sizes(F.col("n"), F.col("n_a"), percent)).select("a", F.col("node").alias("b"))
-    links = materialize(linked(stars), "links")
+    links = linked(stars)
     roots = materialize(connected_components(links), "roots")
 
     grouped = entries.join(roots, "node", "left").select("shingle", "node", "n", "at", F.coalesce("root", "node").alias("root"))
     links = linked(pairs_across(grouped, percent))
+    discard(entries)
     roots = materialize(connected_components(roots.toDF("a", "b").unionByName(links)), "roots")
 
     rows = signed.select("id", "row_no", "n", "set_key").join(nodes, "set_key", "left").join(roots, "node", "left")
     rows = materialize(rows.select("id", "n", F.coalesce("root", "node", "row_no").alias("class")), "classes")
+    discard(signed)
     named = rows.groupBy("class").agg(F.min("id").alias("component_id"))
     return rows.join(named, "class").select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
